@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -24,7 +24,7 @@ _OPTIONS = {
 
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     """Writes `df` as CSV files under `path`, one folder per value of `partition_by`."""
-    writer = df.write.mode(mode).options(**_OPTIONS)
+    writer = df.write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -46,7 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
     Columns are read as text and cast by name; a column missing from the header is null.
     """
-    raw = spark.read.options(**_OPTIONS).option("multiLine", "true").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:
