@@ -24,7 +24,8 @@ def rating_indexes(clean: DataFrame) -> DataFrame:
     products = (clean.groupBy("category", F.col("product_id").alias("id")).count()
                 .withColumn("side", F.lit("product")))
     counts = users.unionByName(products)
-    numbered = number_within_groups(counts, ["category", "side"], index_order(), name="position")
+    numbered = number_within_groups(counts, ["category", "side"], index_order(), name="position",
+                                    strategy="range")
     return numbered.select("category", "side", "id", (F.col("position") - 1).cast("int").alias("index"), "count")
 
 

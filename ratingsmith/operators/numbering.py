@@ -59,12 +59,17 @@ def _range_numbered(df: DataFrame, group_cols: list[str], order: list[Column], n
 
 
 def number_within_groups(df: DataFrame, group_cols: list[str], order: list[Column],
-                         name: str = "position", hot_rows: int | None = None) -> DataFrame:
+                         name: str = "position", hot_rows: int | None = None,
+                         strategy: str = "auto") -> DataFrame:
     """`df` with a 1-based position of each row within its group, in `order`.
 
     Rows tied on every order key get distinct, arbitrary positions. `hot_rows` overrides the
-    size above which a group takes the range-partitioned path.
+    size above which a group takes the range-partitioned path. `strategy="range"` sends every
+    group down that path, for tables whose few groups are all large (such as one group per
+    category holding all its ids), which saves the two small jobs that find hot groups.
     """
+    if strategy == "range":
+        return _range_numbered(df, group_cols, order, name)
     hot = _hot_groups(df, group_cols, hot_rows)
     w = Window.partitionBy(*group_cols).orderBy(*order)
     if not hot:

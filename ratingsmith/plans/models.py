@@ -11,6 +11,7 @@ to each model, its index tables and lookups.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
@@ -25,6 +26,8 @@ from ratingsmith.sources import tables
 
 # Models trained in this process, by (category, rows, digest): see the module docstring.
 _TRAINED: dict[tuple, ALSModel] = {}
+# Checkpointed index tables, by the fingerprints of all categories they cover.
+_INDEXES: dict[tuple, DataFrame] = {}
 
 
 @dataclass
@@ -53,8 +56,11 @@ def fingerprints(clean: DataFrame) -> dict[str, tuple]:
 
 def build_recommender(clean: DataFrame, only: set[str] | None = None, reuse: bool = True) -> Recommender:
     """Index tables and one fitted model per category of `clean` (or of `only`)."""
-    indexes = materialize(indexing.rating_indexes(clean))
     prints = fingerprints(clean)
+    whole = tuple(sorted(prints.items()))
+    if not (reuse and whole in _INDEXES):
+        _INDEXES[whole] = materialize(indexing.rating_indexes(clean))
+    indexes = _INDEXES[whole]
     if only is not None:
         prints = {c: fp for c, fp in prints.items() if c in only}
     key = {c: (c, *fp) for c, fp in prints.items()}
@@ -105,7 +111,8 @@ def recommend_all_users(spark: SparkSession, tables_dir: str, output: str | None
 def personal_or_popular(rec: Recommender, requests: DataFrame, key: list[str], k: int = 10) -> DataFrame:
     """Recommendations for (key..., category, user_id) requests with the popular fallback."""
     users = requests.select("category", "user_id").distinct()
-    personal = labelled_recommendations(rec, users, k)
+    # Checkpointed once: the fallback split and the join both read the scored lists.
+    personal = materialize(labelled_recommendations(rec, users, k))
     popular = rankings.popular_products(rec.clean, k)
     return recommender.with_fallback(requests, personal, popular, key)
 
@@ -157,8 +164,8 @@ def save_recommender(rec: Recommender, root: str, categories: set[str] | None =
     """
     spark = rec.clean.sparkSession
     cats = set(rec.models) if categories is None else categories
-    for c in sorted(cats):
-        rec.models[c].write().overwrite().save(f"{root}/models/{_encode(c)}")
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(cats)))) as pool:
+        list(pool.map(lambda c: rec.models[c].write().overwrite().save(f"{root}/models/{_encode(c)}"), sorted(cats)))
     keep = F.col("category").isin(sorted(cats))
 
     def put(df: DataFrame, name: str) -> None:
@@ -225,7 +232,8 @@ def retrain_changed_categories(spark: SparkSession, tables_dir: str, store: str
     saved = saved_fingerprints(spark, root)
     changed = {c for c, fp in current.items() if saved.get(c) != fp}
     if changed:
-        rec = build_recommender(clean, only=changed, reuse=False)
+        # A model registered under the same fingerprint was trained on identical rows.
+        rec = build_recommender(clean, only=changed)
         save_recommender(rec, root, changed)
     status = [(c, "unchanged" if c not in changed else ("retrained" if c in saved else "trained"),
                current[c][0], current[c][1]) for c in sorted(current)]

@@ -26,7 +26,7 @@ from ratingsmith.plans.requests import (
     product_reviews_for,
     served_requests,
 )
-from ratingsmith.session import fresh_path, materialize
+from ratingsmith.session import fresh_path, materialize, shuffle_partitions
 from ratingsmith.sources import catalog as catalog_source
 from ratingsmith.sources import csv as csv_io
 from ratingsmith.sources import tables
@@ -46,7 +46,11 @@ def _write(df: DataFrame, root: str, order: list[str]) -> DataFrame:
     computed rows instead of planning the export twice.
     """
     done = materialize(df)
-    data = done.drop("category").sortWithinPartitions("file_stem", *order)
+    # Range partitioning on (stem, order) keeps each stem's rows together and in order, lets
+    # many small stems share a task, and still splits a very large stem over several tasks.
+    keys = ["file_stem", *order]
+    data = (done.drop("category").repartitionByRange(shuffle_partitions(df.sparkSession), *keys)
+            .sortWithinPartitions(*keys))
     csv_io.export_csv(data, root, mode="append", partition_by=["file_stem"])
     return done.groupBy("file_stem", "category").agg(F.count(F.lit(1)).alias("rows"))
 

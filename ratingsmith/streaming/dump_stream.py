@@ -23,7 +23,7 @@ from ratingsmith.streaming.common import run_available
 
 
 def dump_ingest_writer(spark: SparkSession, inbox: str, manifest: DataFrame, table_root: str,
-                       malformed_root: str, max_files: int = 1):
+                       malformed_root: str, max_files: int = 64):
     """The streaming write that converts each newly delivered file under `inbox`."""
     lines = (spark.readStream.option("recursiveFileLookup", "true")
              .option("maxFilesPerTrigger", str(max_files)).text(inbox)
@@ -42,7 +42,7 @@ def dump_ingest_writer(spark: SparkSession, inbox: str, manifest: DataFrame, tab
 
 
 def run_dump_ingest(spark: SparkSession, inbox: str, manifest: DataFrame, table_root: str,
-                    malformed_root: str, checkpoint: str, max_files: int = 1) -> None:
+                    malformed_root: str, checkpoint: str, max_files: int = 64) -> None:
     """Converts every file delivered so far that earlier runs have not converted."""
     run_available(dump_ingest_writer(spark, inbox, manifest, table_root, malformed_root, max_files), checkpoint)
 
