@@ -179,3 +179,33 @@ def test_text_line_numbers_follow_file_order(spark, numbered_dump):
         ("raw/Cat/reviews_0.txt", "product/productId: 0-00000"),
         ("raw/Cat/reviews_1.txt", "product/productId: 1-00000"),
     ]
+
+
+def test_dump_ingest_stream_restart_converts_each_file_once(spark, numbered_dump):
+    from ratingsmith.streaming.dump_stream import read_ingested, run_dump_ingest
+
+    root, expected = numbered_dump
+    run = tempfile.mkdtemp(prefix="ingest-")
+    inbox = f"{run}/inbox"
+    names = ["raw/Cat/reviews_0.txt", "raw/Cat/reviews_1.txt"]
+    # A made-up manifest; the second file also arrives again under a second name.
+    manifest = spark.createDataFrame(
+        [(names[0], "Cat"), (names[1], "Cat"), ("raw/Cat/reviews_1_resent.txt", "Cat")],
+        "file_name string, category string")
+
+    def deliver(src, dst):
+        os.makedirs(os.path.dirname(os.path.join(inbox, dst)), exist_ok=True)
+        with open(os.path.join(root, src), "rb") as a, open(os.path.join(inbox, dst), "wb") as b:
+            b.write(a.read())
+
+    deliver(names[0], names[0])
+    args = (spark, inbox, manifest, f"{run}/tables", f"{run}/malformed", f"{run}/ckpt")
+    run_dump_ingest(*args, max_files=1)
+    deliver(names[1], names[1])
+    deliver(names[1], "raw/Cat/reviews_1_resent.txt")
+    run_dump_ingest(*args, max_files=1)
+    run_dump_ingest(*args, max_files=1)
+    got = Counter((r["category"], r["product_id"], r["review_text"]) for r in read_ingested(spark, f"{run}/tables").collect())
+    want = Counter(("Cat", k, v) for k, v in expected.items())
+    want.update(("Cat", k, v) for k, v in expected.items() if k.startswith("1-"))
+    assert got == want
