@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingsmith.operators.selection import restrict
+
 
 def rank_order() -> list[Column]:
     return [
@@ -94,10 +96,12 @@ def other_top_products(stats: DataFrame, anchors: DataFrame, anchor_col: str, k:
     return plain.unionByName(special)
 
 
-def similar_products(clean: DataFrame, k: int = 10) -> DataFrame:
-    """For every product of every category, the k best-rated groups of other products."""
+def similar_products(clean: DataFrame, k: int = 10, ids=None) -> DataFrame:
+    """For every product of every category (or those in `ids`), the k best-rated groups of
+    other products."""
     stats = group_stats(clean)
-    anchors = clean.select("category", F.col("product_id").alias("anchor_product_id")).distinct()
+    anchors = restrict(clean, "product_id", ids).select(
+        "category", F.col("product_id").alias("anchor_product_id")).distinct()
     out = other_top_products(stats, anchors, "anchor_product_id", k)
     return out.select("category", "anchor_product_id", "rank", *STAT_COLUMNS)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingsmith.schema import REVIEW_COLUMNS
+from ratingsmith.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
+from ratingsmith.sources.csv import read_csv
 
 
 class UnknownCategoryError(ValueError):
@@ -53,3 +54,16 @@ def read_category_reviews(catalog: DataFrame, reviews: DataFrame, category: str)
     """
     resolve_category(catalog, category)
     return reviews.where(F.col("category") == F.lit(category)).select(*REVIEW_COLUMNS)
+
+
+def read_category_table(catalog: DataFrame, category: str, root: str, fmt: str = "csv") -> DataFrame:
+    """One category's stored table read from `<root>/<table_path>` with fixed column types.
+
+    A headered CSV table is bound by column name and cast, so ids keep leading zeros and
+    no type is inferred from values.
+    """
+    path = f"{root.rstrip('/')}/{resolve_category(catalog, category)}"
+    spark = catalog.sparkSession
+    if fmt == "csv":
+        return read_csv(spark, path, REVIEW_SCHEMA)
+    return spark.read.schema(REVIEW_SCHEMA).parquet(path).select(*REVIEW_COLUMNS)

@@ -70,3 +70,22 @@ def test_csv_fixture_keeps_quotes_commas_and_zeros(spark, tmp_path):
     assert got["008"]["rating"] is None
     kept = clean_reviews(rows.withColumn("category", F.lit("c"))).collect()
     assert [r["product_id"] for r in kept] == ["007"]
+
+
+def test_read_category_table_through_catalog_path(spark, tmp_path):
+    from ratingsmith.sources.catalog import read_category_table
+    from ratingsmith.sources.csv import export_csv
+
+    # A made-up catalog and stored table.
+    catalog = spark.createDataFrame([("Tools", "Outils", "processed/tools", "raw/Tools", True)],
+                                    "category string, display_name string, table_path string, dump_dir string, "
+                                    "listed boolean")
+    rows = spark.createDataFrame([("007", 'A "b", c', None, "U1", "Ana", "1/2", 4.5, 12, "s", "t")],
+                                 "product_id string, title string, price double, user_id string, user_name string, "
+                                 "helpfulness string, rating double, review_time long, review_summary string, "
+                                 "review_text string")
+    export_csv(rows, str(tmp_path / "processed/tools"))
+    got = read_category_table(catalog, "Tools", str(tmp_path)).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in rows.collect()]
+    with pytest.raises(UnknownCategoryError):
+        read_category_table(catalog, "tools", str(tmp_path))

@@ -209,3 +209,15 @@ def test_dump_ingest_stream_restart_converts_each_file_once(spark, numbered_dump
     want = Counter(("Cat", k, v) for k, v in expected.items())
     want.update(("Cat", k, v) for k, v in expected.items() if k.startswith("1-"))
     assert got == want
+
+
+def test_convert_dump_files_to_csv_tables(spark, numbered_dump):
+    from ratingsmith.plans.ingest import convert_dump_files, read_review_tables
+
+    root, expected = numbered_dump
+    out = tempfile.mkdtemp(prefix="tables-") + "/t"
+    conversion = convert_dump_files(spark, root, out, fmt="csv")
+    assert conversion.rows_per_category == {"Cat": len(expected)}
+    back = read_review_tables(spark, out, "csv")
+    got = Counter((r["category"], r["product_id"], r["review_text"]) for r in back.collect())
+    assert got == Counter(("Cat", k, v) for k, v in expected.items())
