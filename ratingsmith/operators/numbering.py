@@ -23,19 +23,28 @@ from pyspark.sql import functions as F
 from ratingsmith.session import materialize, shuffle_partitions
 
 # A group is hot when it holds more than this share of the rows one shuffle partition gets
-# on average.
+# on average, and more than HOT_FLOOR_ROWS rows (one task sorts fewer rows without trouble).
 HOT_SHARE_OF_PARTITION = 0.25
+HOT_FLOOR_ROWS = 250_000
 
 
 def _hot_groups(df: DataFrame, group_cols: list[str], min_rows: int | None) -> list[tuple]:
-    parts = shuffle_partitions(df.sparkSession)
-    if min_rows is None:
-        total = df.count()
-        min_rows = max(1, int(total * HOT_SHARE_OF_PARTITION / parts))
-    # At most total / min_rows groups can exceed the threshold, a bound independent of scale.
-    rows = (df.groupBy(*group_cols).count().where(F.col("count") > F.lit(min_rows))
-            .select(*group_cols).collect())
-    return [tuple(r) for r in rows]
+    """Keys of the groups above the hot threshold, with their row counts.
+
+    Candidates above the floor are found first; only if there are any is the total counted
+    to apply the share rule. At most total / threshold groups can qualify, so the list is
+    bounded whatever the data size.
+    """
+    def above(limit: int):
+        return [tuple(r) for r in df.groupBy(*group_cols).count().where(F.col("count") > F.lit(limit)).collect()]
+
+    if min_rows is not None:
+        return [r[:-1] for r in above(min_rows)]
+    candidates = above(HOT_FLOOR_ROWS)
+    if not candidates:
+        return []
+    share = int(df.count() * HOT_SHARE_OF_PARTITION / shuffle_partitions(df.sparkSession))
+    return [r[:-1] for r in candidates if r[-1] > share]
 
 
 def _range_numbered(df: DataFrame, group_cols: list[str], order: list[Column], name: str) -> DataFrame:

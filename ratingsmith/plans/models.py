@@ -29,6 +29,8 @@ from ratingsmith.sources import tables
 _TRAINED: dict[tuple, ALSModel] = {}
 # Checkpointed index tables, by the fingerprints of all categories they cover.
 _INDEXES: dict[tuple, DataFrame] = {}
+# Checkpointed top-k lists of every user, by model fingerprints and k.
+_LISTS: dict[tuple, DataFrame] = {}
 
 
 @dataclass
@@ -77,13 +79,25 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_reviews(tables.reviews(spark, tables_dir))
 
 
+def all_lists(rec: Recommender, k: int = 10) -> DataFrame:
+    """Every user's top-k list, scored once per model version and checkpointed.
+
+    Requests are then served by joining to these lists, the way a batch-scored recommender
+    serves lookups; a new model version (new fingerprint) is scored again.
+    """
+    key = (tuple(sorted(rec.fingerprints.items())), k)
+    if key not in _LISTS:
+        _LISTS[key] = materialize(recommender.recommendation_lists(rec.models, None, k))
+    return _LISTS[key]
+
+
 def labelled_recommendations(rec: Recommender, users: DataFrame | None = None, k: int = 10) -> DataFrame:
     """(category, user_id, rank, product_id, title, score) for the given or all users."""
     idx = rec.user_index()
-    wanted = None
+    lists = all_lists(rec, k)
     if users is not None:
         wanted = users.join(idx, ["category", "user_id"]).select("category", "user_index")
-    lists = recommender.recommendation_lists(rec.models, wanted, k)
+        lists = lists.join(wanted, ["category", "user_index"], "left_semi")
     labelled = recommender.label_recommendations(lists, rec.product_lookup())
     return labelled.join(idx, ["category", "user_index"]).select(
         "category", "user_id", "rank", "product_id", "title", "score")
@@ -97,7 +111,7 @@ def train_als(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each indexed user's top 10 products by predicted rating, unrounded."""
     rec = build_recommender(_clean(spark, tables_dir))
-    return recommender.flatten(recommender.recommendation_lists(rec.models)).select(
+    return recommender.flatten(all_lists(rec)).select(
         "category", "user_index", "rank", "product_index", "score")
 
 
