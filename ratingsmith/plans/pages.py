@@ -1,7 +1,8 @@
 """Serving whole dashboard pages in bulk, with the CSV exports each page offers.
 
 Exports are written as headered CSV, one folder per file stem (`file_stem=<stem>`), by one
-partitioned write per export kind rather than one job per file. A stem folder may hold
+partitioned write per export kind rather than one job per file; `dashboard_csv_exports` puts
+each page's stems under `page=user`, `page=product` and `page=global`. A stem folder may hold
 several part files, each with the header, when its rows span tasks; reading the folder back
 with a header gives the export. Stems follow the dashboard's download names:
 
@@ -15,6 +16,8 @@ with a header gives the export. Stems follow the dashboard's download names:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,11 +169,17 @@ def dashboard_csv_exports(spark: SparkSession, tables_dir: str, exports: str | N
     stored = catalog_source.stored_categories(catalog).select(F.col("category").alias("_stored"))
     global_cats = (reqs.where(F.col("page") == F.lit("global")).select("category").distinct()
                    .join(F.broadcast(stored), F.col("category") == F.col("_stored"), "left_semi"))
-    parts = [
-        user_exports(clean, users, models.build_recommender(clean), root),
-        product_exports(clean, products, root),
-        global_exports(clean, raw, global_cats, root),
+    rec = models.build_recommender(clean)
+    # The three pages' exports are independent jobs, submitted from three driver threads. Each
+    # writes under its own `page=` folder, since concurrent jobs must not share an output
+    # folder's commit area.
+    work = [
+        lambda: user_exports(clean, users, rec, f"{root}/page=user"),
+        lambda: product_exports(clean, products, f"{root}/page=product"),
+        lambda: global_exports(clean, raw, global_cats, f"{root}/page=global"),
     ]
+    with ThreadPoolExecutor(max_workers=len(work)) as pool:
+        parts = list(pool.map(lambda job: job(), work))
     report = parts[0].unionByName(parts[1]).unionByName(parts[2])
     path = fresh_path(spark, "export_report")
     report.write.parquet(path)
