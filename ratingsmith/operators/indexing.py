@@ -2,8 +2,9 @@
 
 Indexes number each category's users and products from 0, most frequent first, then by id in
 code-point order, as Spark's `StringIndexer` does by default. Unlike `StringIndexer` the ids
-never pass through the driver: the per-id counts are numbered with the range-partitioned
-numbering, since one (category, side) group holds every id of that side.
+never pass through the driver: the per-id counts are numbered within (category, side)
+groups, and a group holding more ids than one task should sort (every id of a large category)
+takes the range-partitioned numbering.
 """
 
 from __future__ import annotations
@@ -24,8 +25,7 @@ def rating_indexes(clean: DataFrame) -> DataFrame:
     products = (clean.groupBy("category", F.col("product_id").alias("id")).count()
                 .withColumn("side", F.lit("product")))
     counts = users.unionByName(products)
-    numbered = number_within_groups(counts, ["category", "side"], index_order(), name="position",
-                                    strategy="range")
+    numbered = number_within_groups(counts, ["category", "side"], index_order(), name="position")
     return numbered.select("category", "side", "id", (F.col("position") - 1).cast("int").alias("index"), "count")
 
 

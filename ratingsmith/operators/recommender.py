@@ -32,7 +32,7 @@ ALS_PARAMS = {
 # session's shuffle partitions.
 RATINGS_PER_BLOCK = 2_000_000
 # Categories trained at the same time; each fit is itself distributed.
-CONCURRENT_FITS = 4
+CONCURRENT_FITS = 8
 
 
 def _als(blocks: int, **params) -> ALS:
