@@ -64,15 +64,22 @@ def other_top_products(stats: DataFrame, anchors: DataFrame, anchor_col: str, k:
     """For each anchor row, the first k groups of its category whose product id differs.
 
     `anchors` holds `category` and `anchor_col` plus any columns to carry. Only the products
-    of a category's own top k can change its list, so the plan computes two small tables: the
-    top k of each category, and the top k of each category without each of those (at most k)
-    leading products. Anchors outside the leaders take the plain list; the few leaders take
-    theirs. Both tables hold at most k*k rows per category, so broadcasting them is bounded by
-    the catalog size, and no anchor is ever paired with more than k groups.
+    of a category's own top k (its leaders) can change its list: an anchor outside them gets
+    the plain top k. A leader with m groups (titles) removes at most m groups, so its list lies
+    within the category's top k + M, where M is the most groups any leader has. The plan
+    therefore ranks the groups once, keeps the top k + M per category (one small job finds M),
+    and builds each leader's list from that short table. Every table broadcast here holds at
+    most k + M or k * (k + M) rows per category, and no anchor is paired with more than k
+    groups.
     """
-    top = top_k(stats, ["category"], rank_order(), k)
-    leaders = top.select(F.col("category").alias("_lcat"), F.col("product_id").alias("_excluded")).distinct()
-    without = stats.join(
+    first = top_k(stats, ["category"], rank_order(), k)
+    leaders = first.select(F.col("category").alias("_lcat"), F.col("product_id").alias("_excluded")).distinct()
+    widest = (stats.join(F.broadcast(leaders), (F.col("category") == F.col("_lcat"))
+                         & (F.col("product_id") == F.col("_excluded")))
+              .groupBy("_lcat", "_excluded").count().agg(F.max("count")).collect()[0][0]) or 0
+    wide = top_k(stats, ["category"], rank_order(), k + widest)
+    top = wide.where(F.col("rank") <= F.lit(k))
+    without = wide.join(
         F.broadcast(leaders),
         (F.col("category") == F.col("_lcat")) & (F.col("product_id") != F.col("_excluded")),
     ).select(F.col("_lcat").alias("category"), "_excluded", *STAT_COLUMNS)

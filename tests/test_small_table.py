@@ -116,3 +116,15 @@ def test_rounding_matches_exact_binary_value(spark):
     assert [r["l"] for r in rows] == [
         (f"{v:.1f}/5" if v else "N/A") for v in vals]
     assert [r["r"] for r in rows] == [None if v is None else round(v, 2) for v in vals]
+
+
+@pytest.mark.parametrize("k", [1, 2, 3])
+def test_other_top_products_matches_brute_force(spark, clean, k):
+    stats = rankings.group_stats(clean)
+    groups = [(r["product_id"], r["title"], r["total_reviews"], r["avg_rating"]) for r in stats.collect()]
+    groups.sort(key=lambda g: (-g[3], -g[2], g[0], (g[1] is None, g[1] or "")))
+    anchors = spark.createDataFrame([("c", a) for a in ["P1", "P2", "P3", "P9"]], "category string, anchor string")
+    got = sorted(tuple(r) for r in rankings.other_top_products(stats, anchors, "anchor", k).collect())
+    want = sorted(("c", a, i + 1, *g) for a in ["P1", "P2", "P3", "P9"]
+                  for i, g in enumerate([g for g in groups if g[0] != a][:k]))
+    assert got == want
