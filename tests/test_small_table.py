@@ -128,3 +128,20 @@ def test_other_top_products_matches_brute_force(spark, clean, k):
     want = sorted(("c", a, i + 1, *g) for a in ["P1", "P2", "P3", "P9"]
                   for i, g in enumerate([g for g in groups if g[0] != a][:k]))
     assert got == want
+
+
+@pytest.mark.parametrize("buckets", [None, 1, 3])
+def test_search_many_matches_single_searches(spark, clean, buckets):
+    users = directory.user_directory(clean)
+    # Made-up search log: valid, invalid and empty patterns, a category without reviews.
+    texts = ["ana", "", "(", r"\(JR\)", "zzz", "UNKNOWN"]
+    searches = spark.createDataFrame([(i, "c", t) for i, t in enumerate(texts)] + [(99, "other", "a")],
+                                     "request_id long, category string, search_text string")
+    got = sorted(tuple(r) for r in directory.search_many(users, searches, buckets).collect())
+    want = []
+    for i, t in enumerate(texts):
+        if t == "(":
+            continue
+        want += [(i, "c", t, r["user_id"], r["user_name"], r["label"])
+                 for r in directory.search_directory(users, t).collect()]
+    assert got == sorted(want) and got
