@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number as the conversion script's float() reads it: optional sign, digits with an
+# A decimal number as dumps write it: optional sign, digits with an
 # optional point and fraction (or a point and fraction alone), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# An integer as int() reads it: optional sign and digits.
+# An integer: optional sign and digits (range is checked separately).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 

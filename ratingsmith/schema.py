@@ -65,7 +65,7 @@ TABLE_SCHEMAS = {
     "dashboard_requests": REQUEST_SCHEMA,
 }
 
-# Dump keys in the order the conversion script tests them, each with the review column it
+# Dump keys in the order a key line is tested against them, each with the review column it
 # sets. A key line starts with the key followed by ':'.
 DUMP_KEYS = [
     ("product/productId", "product_id"),

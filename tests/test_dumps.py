@@ -1,4 +1,4 @@
-"""Dump splitting and parsing: SQL over the real tables, a line-by-line reference parser on
+"""Dump splitting and parsing: SQL over the real tables, a plain line-by-line parser on
 edge cases, and split safety when dump files are read as text."""
 
 import os
@@ -35,8 +35,8 @@ def _is_decimal(v: str) -> bool:
     return re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) is not None
 
 
-def reference_parse(text_lines):
-    """Line-by-line parser following the conversion script's rules, malformed numbers as null."""
+def line_by_line_parse(text_lines):
+    """A plain line-by-line parser of the dump rules, malformed numbers as null."""
     out, current, start = [], {}, None
     for no, raw in enumerate(text_lines, 1):
         line = raw.strip()
@@ -109,7 +109,7 @@ def test_edge_cases_match_line_parser(spark, name):
     lines = spark.createDataFrame([("f.txt", i + 1, v, "\n") for i, v in enumerate(text)],
                                   "file_name string, line_no long, value string, eol string")
     got = Counter(tuple(r)[1:] for r in parsing.parse_reviews(lines).collect())
-    assert got == Counter(reference_parse(text))
+    assert got == Counter(line_by_line_parse(text))
 
 
 def test_strict_parse_fails_on_overridden_malformed_number(spark):
