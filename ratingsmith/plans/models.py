@@ -11,6 +11,7 @@ to each model, its index tables and lookups.
 from __future__ import annotations
 
 import re
+from collections import OrderedDict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,12 +26,32 @@ from ratingsmith.session import fresh_path, materialize
 from ratingsmith.sources import catalog as catalog_source
 from ratingsmith.sources import tables
 
+class _Recent(OrderedDict):
+    """A mapping that keeps only its `limit` most recently used entries, so a long-running
+    process does not hold every model version it ever trained."""
+
+    def __init__(self, limit: int):
+        super().__init__()
+        self.limit = limit
+
+    def __getitem__(self, key):
+        value = super().__getitem__(key)
+        self.move_to_end(key)
+        return value
+
+    def __setitem__(self, key, value):
+        super().__setitem__(key, value)
+        self.move_to_end(key)
+        while len(self) > self.limit:
+            self.popitem(last=False)
+
+
 # Models trained in this process, by (category, rows, digest): see the module docstring.
-_TRAINED: dict[tuple, ALSModel] = {}
+_TRAINED: _Recent = _Recent(64)
 # Checkpointed index tables, by the fingerprints of all categories they cover.
-_INDEXES: dict[tuple, DataFrame] = {}
+_INDEXES: _Recent = _Recent(8)
 # Checkpointed top-k lists of every user, by model fingerprints and k.
-_LISTS: dict[tuple, DataFrame] = {}
+_LISTS: _Recent = _Recent(8)
 
 
 @dataclass
