@@ -34,12 +34,15 @@ def side_index(indexes: DataFrame, side: str, id_col: str, index_col: str) -> Da
         "category", F.col("id").alias(id_col), F.col("index").alias(index_col))
 
 
-def index_ratings(clean: DataFrame, indexes: DataFrame) -> DataFrame:
-    """One (user index, product index, rating) triple per clean row, repeats kept.
+def index_ratings(clean: DataFrame, indexes: DataFrame | None = None) -> DataFrame:
+    """One (user index, product index, rating) triple per clean row, repeats kept; the index
+    tables are computed from `clean` when not given.
 
     Two equi-joins on (category, id); a hot user such as `unknown` is split by adaptive
     execution's skew-join handling.
     """
+    if indexes is None:
+        indexes = rating_indexes(clean)
     return (clean.select("category", "user_id", "product_id", "rating")
             .join(side_index(indexes, "user", "user_id", "user_index"), ["category", "user_id"])
             .join(side_index(indexes, "product", "product_id", "product_index"), ["category", "product_id"])

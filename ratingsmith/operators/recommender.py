@@ -66,6 +66,20 @@ def train_models(indexed: DataFrame, categories: dict[str, int] | None = None, *
         return dict(pool.map(fit, todo))
 
 
+def train_als(indexed: DataFrame, **params) -> dict[str, ALSModel]:
+    """One fitted model per category of `indexed`; keyword arguments override the ALS settings."""
+    return train_models(indexed, **params)
+
+
+def recommend(models: dict[str, ALSModel], users: DataFrame | None = None, k: int = 10) -> DataFrame | None:
+    """Each given (or every) user's top k products by predicted rating, as lists per user.
+
+    `users` holds (category, user_index); products already rated are not excluded and scores
+    are not clamped.
+    """
+    return recommendation_lists(models, users, k)
+
+
 def _per_category(models: dict[str, ALSModel], build) -> DataFrame | None:
     frames = [build(name, model).withColumn("category", F.lit(name)) for name, model in sorted(models.items())]
     if not frames:

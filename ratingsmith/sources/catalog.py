@@ -67,3 +67,8 @@ def read_category_table(catalog: DataFrame, category: str, root: str, fmt: str =
     if fmt == "csv":
         return read_csv(spark, path, REVIEW_SCHEMA)
     return spark.read.schema(REVIEW_SCHEMA).parquet(path).select(*REVIEW_COLUMNS)
+
+
+def read_reviews(catalog: DataFrame, category: str, root: str, fmt: str = "csv") -> DataFrame:
+    """The stored table of `category`, resolved through the catalog; see `read_category_table`."""
+    return read_category_table(catalog, category, root, fmt)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingsmith.operators.parsing import dump_records
+
 
 def read_dump_lines(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
     """(file_name, line_no, value) for every line of the dump files under `root`.
@@ -48,3 +50,11 @@ def relative_name(path: F.Column, base: str) -> F.Column:
     local = base[len("file:"):] if base.startswith("file:") else base
     prefix = local.rstrip("/") + "/"
     return F.when(plain.startswith(prefix), F.substr(plain, F.lit(len(prefix) + 1))).otherwise(plain)
+
+
+def read_dump_records(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+    """Blank-line-separated records of the dump files under `root`, whole however files split.
+
+    One row per record: file_name, start_line, end_line and its stripped lines in order.
+    """
+    return dump_records(read_dump_lines(spark, root, paths))

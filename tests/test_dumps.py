@@ -221,3 +221,16 @@ def test_convert_dump_files_to_csv_tables(spark, numbered_dump):
     back = read_review_tables(spark, out, "csv")
     got = Counter((r["category"], r["product_id"], r["review_text"]) for r in back.collect())
     assert got == Counter(("Cat", k, v) for k, v in expected.items())
+
+
+def test_read_dump_records_from_text_files(spark, numbered_dump):
+    from ratingsmith.sources.dumps import read_dump_records
+
+    root, expected = numbered_dump
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4097")
+    try:
+        records = read_dump_records(spark, root).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(records) == len(expected)
+    assert all(len(r["lines"]) == 2 and r["end_line"] == r["start_line"] + 1 for r in records)

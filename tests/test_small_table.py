@@ -145,3 +145,13 @@ def test_search_many_matches_single_searches(spark, clean, buckets):
         want += [(i, "c", t, r["user_id"], r["user_name"], r["label"])
                  for r in directory.search_directory(users, t).collect()]
     assert got == sorted(want) and got
+
+
+def test_blueprint_entry_points(spark, clean):
+    from ratingsmith.operators import recommender
+
+    triples = indexing.index_ratings(clean)
+    assert triples.count() == 7
+    models = recommender.train_als(triples)
+    lists = recommender.recommend(models, k=2).collect()
+    assert len(lists) == 4 and all(len(r["recommendations"]) == 2 for r in lists)
