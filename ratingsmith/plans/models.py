@@ -106,7 +106,9 @@ def all_lists(rec: Recommender, k: int = 10) -> DataFrame:
     Requests are then served by joining to these lists, the way a batch-scored recommender
     serves lookups; a new model version (new fingerprint) is scored again.
     """
-    key = (tuple(sorted(rec.fingerprints.items())), k)
+    # The model objects are part of the key: a forced retrain on the same rows is scored anew.
+    fitted = tuple(sorted((c, id(m)) for c, m in rec.models.items()))
+    key = (tuple(sorted(rec.fingerprints.items())), fitted, k)
     if key not in _LISTS:
         _LISTS[key] = materialize(recommender.recommendation_lists(rec.models, None, k))
     return _LISTS[key]
