@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a byte-level BPE file of the tokenizers library.
 
-Byte-level BPE never merges across the place where white space follows another character, so a
-text's ids are those of its stretches between such places. Stretches repeat, and each worker
+Byte-level BPE never merges across the places where white space follows another character or
+where a word ends, so a text's ids are those of its stretches between such places. Stretches repeat, and each worker
 remembers the ids of those it has met; the library itself encodes every new one.
 """
 
@@ -21,11 +21,13 @@ ID_BYTES = 4
 #: File used when none is named, in the folder that TOKENIZER_DIR names.
 DEFAULT_FILE = "byte_bpe_50k.json"
 #: Stretches a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 #: White space as Unicode defines it, which is what the library's split pattern uses.
-SPACE = "\t-\r \x85\xa0  -     　"
-STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A Latin word before ASCII punctuation or a space, or else everything up to the next space.
+STRETCH = re.compile(
+    rf" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+(?=[\x00-@\[-`{{-\x7f]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 def tokenizer_file(path: str | None = None) -> str:

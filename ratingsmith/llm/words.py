@@ -95,14 +95,14 @@ def find_words(texts: pa.Array, classes: np.ndarray, fold: bool = True) -> Words
     opens[-1:] = False
     start, end = edges[opens], edges[np.flatnonzero(opens) + 1]
     text = np.searchsorted(offsets, start, side="right") - 1
-    return Words(len(texts), text, start, end, _hash_spans(data, start, end), data, offsets)
+    return Words(len(texts), text, start, end, hash_spans(data, start, end), data, offsets)
 
 
 def hash_words(words: list[str]) -> np.ndarray:
     """Hashes of single words, equal to those of the same words in texts."""
     spans = [word.encode() for word in words]
     end = np.cumsum([len(span) for span in spans], dtype=np.int64)
-    return _hash_spans(LOWER[np.frombuffer(b"".join(spans), np.uint8)], end - [len(s) for s in spans], end)
+    return hash_spans(LOWER[np.frombuffer(b"".join(spans), np.uint8)], end - [len(s) for s in spans], end)
 
 
 def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,7 +115,8 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return first, mix(combined[first])
 
 
-def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, the same wherever it stands."""
     power, inverse = _power(BASE, len(data) + 1), _power(BASE_INVERSE, len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * power[: len(data)], out=total[1:])
