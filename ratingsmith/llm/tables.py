@@ -19,5 +19,5 @@ def keep(rows: DataFrame, purpose: str) -> DataFrame:
     lost later costs nothing that was written.
     """
     path = fresh_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

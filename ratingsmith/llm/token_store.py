@@ -2,7 +2,7 @@
 
 A store is a Parquet folder of segments in the order of `doc_id`. Each segment holds
 
-  part, segment        its place: range partition, and number within it
+  part, start          its place: range partition, and ids before it there
   doc_ids              ids of its documents
   ids                  their token ids end to end, little-endian unsigned 32-bit
   low_bits, low, high, samples   Elias-Fano code of where each document ends, in ids
@@ -28,7 +28,7 @@ from ratingsmith.session import fresh_path
 
 #: A segment ends with the document that brings it to this many bytes of ids.
 SEGMENT_BYTES = 2 << 20
-SCHEMA = ("part int, segment long, doc_ids array<long>, ids binary, "
+SCHEMA = ("part int, start long, doc_ids array<long>, ids binary, "
           "low_bits int, low binary, high binary, samples binary")
 
 
@@ -39,11 +39,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.load(file)
-        number, doc_ids, parts, size, part = 0, [], [], 0, None
+        start, doc_ids, parts, size, part = 0, [], [], 0, None
 
         def segment() -> pa.RecordBatch:
             ends = EliasFano.encode(np.cumsum([len(ids) // tokens.ID_BYTES for ids in parts]))
-            row = [part, number, doc_ids, b"".join(parts), ends.low_bits, ends.low, ends.high, ends.samples]
+            row = [part, start, doc_ids, b"".join(parts), ends.low_bits, ends.low, ends.high, ends.samples]
             kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int32(), *[pa.binary()] * 3]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names)
 
@@ -56,13 +56,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
                 size += len(ids)
                 if size >= SEGMENT_BYTES:
                     yield segment()
-                    number, doc_ids, parts, size = number + 1, [], [], 0
+                    start, doc_ids, parts, size = start + size // tokens.ID_BYTES, [], [], 0
         if parts:
             yield segment()
 
     ordered = (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
                .select(F.spark_partition_id().alias("part"), "doc_id", "text"))
-    ordered.mapInArrow(segments, SCHEMA).write.parquet(path)
+    ordered.mapInArrow(segments, SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -72,11 +72,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     # One short row for each range partition of the writing job.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
-    segment_sizes = stored.select("part", "segment", (F.octet_length("ids") / tokens.ID_BYTES).cast("long").alias("n"))
-    earlier = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    places = segment_sizes.join(F.broadcast(starts), "part").select(
-        "part", "segment", (F.col("part_start") + F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("start"))
-
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -88,7 +83,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                      pa.array([ids[a * tokens.ID_BYTES : b * tokens.ID_BYTES] for a, b in zip(cuts, ends, strict=False)],
                               pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
-    return stored.join(places, ["part", "segment"]).mapInArrow(
+    placed = stored.join(F.broadcast(starts), "part").withColumn("start", F.col("start") + F.col("part_start"))
+    return placed.mapInArrow(
         split, "doc_id long, start long, n_tokens long, ids binary")
 
 
