@@ -25,9 +25,10 @@ REMEMBERED = 600_000
 
 #: White space as Unicode defines it, which is what the library's split pattern uses.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LATIN = "A-Za-z\\u00c0-\\u00d6\\u00d8-\\u00f6\\u00f8-\\u024f"
 #: A Latin word before ASCII punctuation or a space, or else everything up to the next space.
-STRETCH = re.compile(
-    rf" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+(?=[\x00-@\[-`{{-\x7f]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+STRETCH = re.compile(rf" ?[{LATIN}]+(?=[\x00-@\[-`{{-\x7f]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+LATIN_WORD = re.compile(f" ?[{LATIN}]+")
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -44,6 +45,9 @@ class StretchTokenizer:
         if parts["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         self.known: dict[str, bytes] = {}
+        # A Latin word needs no splitting, so the model can take it in the library's byte alphabet.
+        letters = [chr(code) for code in range(0x250) if LATIN_WORD.fullmatch("a" + chr(code))]
+        self.alphabet = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in [" ", *letters]}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids with END_ID after them; a null text counts as empty."""
@@ -60,8 +64,16 @@ class StretchTokenizer:
     def _learn(self, stretches: set[str]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [stretch for stretch in stretches if stretch not in self.known]
-        for stretch, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
+        others = []
+        for stretch in stretches:
+            if stretch in self.known:
+                continue
+            if LATIN_WORD.fullmatch(stretch):
+                found = self.tokenizer.model.tokenize(stretch.translate(self.alphabet))
+                self.known[stretch] = b"".join(token.id.to_bytes(ID_BYTES, "little") for token in found)
+            else:
+                others.append(stretch)
+        for stretch, found in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False), strict=True):
             self.known[stretch] = b"".join(i.to_bytes(ID_BYTES, "little") for i in found.ids)
 
 
