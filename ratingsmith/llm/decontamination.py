@@ -26,13 +26,13 @@ from ratingsmith.llm.tables import documents
 from ratingsmith.llm.words import ALPHANUMERIC, Words, find_words, runs, slices
 from ratingsmith.sources.tables import read_table
 
-LEAST_SCORE = 0.7
+LEAST_SCORE = 0.8
 OVERLAP = 0.8
 SHINGLE_WORDS = 5
 #: BM25's usual settings for repeated words and long items.
 K1, B = 1.2, 0.75
 #: Items whose highest scores are kept together.
-BLOCK_ITEMS = 64
+BLOCK_ITEMS = 8
 #: Items in one index; more items take further passes over the documents.
 INDEX_ITEMS = 20_000
 LEAST_PASSAGE_WORDS = 64
@@ -63,7 +63,7 @@ class ItemIndex:
         top = self.highest.max(axis=1, initial=0)
         order = np.argsort(top)
         total = np.cumsum(top[order])
-        idle = total < LEAST_SCORE / 2
+        idle = total < LEAST_SCORE / 8
         self.needed = np.ones(len(self.words), bool)
         self.needed[order[idle]] = False
         self.idle_score = float(total[idle].max(initial=0))
@@ -98,7 +98,8 @@ class ItemIndex:
             here = slice(*np.searchsorted(passage, [at, at + 2]))
             owner = int(np.searchsorted(first, at, side="right")) - 1
             terms = np.unique(term[known[here]][text[here] == owner])
-            listed = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms])
+            holders = self.first[terms + 1] - self.first[terms]
+            listed = np.arange(holders.sum()) + np.repeat(self.first[terms + 1] - np.cumsum(holders), holders)
             listed = listed[reach[at][self.item[listed] // BLOCK_ITEMS] >= LEAST_SCORE]
             scores = np.bincount(self.item[listed], self.score[listed], self.items)
             for item in np.flatnonzero(scores >= LEAST_SCORE):
