@@ -46,6 +46,7 @@ class _Recent(OrderedDict):
             self.popitem(last=False)
 
 
+# Keys of all three begin with the Spark application, whose end also ends what they hold.
 # Models trained in this process, by (category, rows, digest): see the module docstring.
 _TRAINED: _Recent = _Recent(64)
 # Checkpointed index tables, by the fingerprints of all categories they cover.
@@ -54,6 +55,9 @@ _INDEXES: _Recent = _Recent(8)
 _LISTS: _Recent = _Recent(8)
 
 
+LABELLED_SCHEMA = "category string, user_id string, rank int, product_id string, title string, score double"
+
+
 @dataclass
 class Recommender:
     clean: DataFrame
@@ -73,7 +77,9 @@ class Recommender:
 
 def fingerprints(clean: DataFrame) -> dict[str, tuple]:
     """(rows, digest) per category of `clean`; one small aggregation, one row per category."""
-    digest = F.sum(F.xxhash64(*REVIEW_COLUMNS).cast("decimal(38,0)"))
+    # The hash skips nulls, so each column's null flag is hashed too.
+    row = [*REVIEW_COLUMNS, *[F.col(c).isNull() for c in REVIEW_COLUMNS]]
+    digest = F.sum(F.xxhash64(*row).cast("decimal(38,0)"))
     rows = clean.groupBy("category").agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest")).collect()
     return {r["category"]: (r["rows"], str(r["digest"])) for r in rows}
 
@@ -81,34 +87,35 @@ def fingerprints(clean: DataFrame) -> dict[str, tuple]:
 def build_recommender(clean: DataFrame, only: set[str] | None = None, reuse: bool = True) -> Recommender:
     """Index tables and one fitted model per category of `clean` (or of `only`)."""
     prints = fingerprints(clean)
-    whole = tuple(sorted(prints.items()))
+    app = clean.sparkSession.sparkContext.applicationId
+    whole = (app, *sorted(prints.items()))
     if not (reuse and whole in _INDEXES):
         _INDEXES[whole] = materialize(indexing.rating_indexes(clean))
     indexes = _INDEXES[whole]
     if only is not None:
         prints = {c: fp for c, fp in prints.items() if c in only}
-    key = {c: (c, *fp) for c, fp in prints.items()}
-    todo = {c: prints[c][0] for c in prints if not (reuse and key[c] in _TRAINED)}
+    key = {c: (app, c, *fp) for c, fp in prints.items()}
+    # Held here too, since the registry may be smaller than the number of categories.
+    fitted = {c: _TRAINED[key[c]] for c in prints if reuse and key[c] in _TRAINED}
+    todo = {c: prints[c][0] for c in prints if c not in fitted}
     if todo:
         indexed = indexing.index_ratings(clean.where(F.col("category").isin(list(todo))), indexes)
         for c, model in recommender.train_models(indexed, todo).items():
-            _TRAINED[key[c]] = model
-    return Recommender(clean, indexes, {c: _TRAINED[key[c]] for c in prints}, prints)
+            fitted[c] = _TRAINED[key[c]] = model
+    return Recommender(clean, indexes, fitted, prints)
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_reviews(tables.reviews(spark, tables_dir))
 
 
-def all_lists(rec: Recommender, k: int = 10) -> DataFrame:
-    """Every user's top-k list, scored once per model version and checkpointed.
-
-    Requests are then served by joining to these lists, the way a batch-scored recommender
-    serves lookups; a new model version (new fingerprint) is scored again.
-    """
+def all_lists(rec: Recommender, k: int = 10) -> DataFrame | None:
+    """Every user's top-k list, scored once per model version and checkpointed; None without models."""
+    if not rec.models:
+        return None
     # The model objects are part of the key: a forced retrain on the same rows is scored anew.
     fitted = tuple(sorted((c, id(m)) for c, m in rec.models.items()))
-    key = (tuple(sorted(rec.fingerprints.items())), fitted, k)
+    key = (rec.clean.sparkSession.sparkContext.applicationId, tuple(sorted(rec.fingerprints.items())), fitted, k)
     if key not in _LISTS:
         _LISTS[key] = materialize(recommender.recommendation_lists(rec.models, None, k))
     return _LISTS[key]
@@ -117,18 +124,24 @@ def all_lists(rec: Recommender, k: int = 10) -> DataFrame:
 def labelled_recommendations(rec: Recommender, users: DataFrame | None = None, k: int = 10) -> DataFrame:
     """(category, user_id, rank, product_id, title, score) for the given or all users."""
     idx = rec.user_index()
-    lists = all_lists(rec, k)
-    if users is not None:
-        wanted = users.join(idx, ["category", "user_id"]).select("category", "user_index")
-        lists = lists.join(wanted, ["category", "user_index"], "left_semi")
+    if users is None:
+        lists = all_lists(rec, k)
+    else:
+        # Only these users are scored; the models read the selection once for each category.
+        wanted = materialize(users.join(idx, ["category", "user_id"]).select("category", "user_index"))
+        lists = recommender.recommendation_lists(rec.models, wanted, k)
+    if lists is None:
+        return rec.clean.sparkSession.createDataFrame([], LABELLED_SCHEMA)
     labelled = recommender.label_recommendations(lists, rec.product_lookup())
     return labelled.join(idx, ["category", "user_index"]).select(
         "category", "user_id", "rank", "product_id", "title", "score")
 
 
-def train_als(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User and product factors of every category's model."""
-    return recommender.factors(build_recommender(_clean(spark, tables_dir)).models)
+def train_als(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """User and product factors of every category's model, saved with the index tables it needs."""
+    rec = build_recommender(_clean(spark, tables_dir))
+    save_recommender(rec, store or fresh_path(spark, "recommenders"))
+    return recommender.factors(rec.models)
 
 
 def recommend_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,11 +229,8 @@ def save_recommender(rec: Recommender, root: str, categories: set[str] | None =
 
 
 def saved_fingerprints(spark: SparkSession, root: str) -> dict[str, tuple]:
-    try:
-        rows = spark.read.parquet(f"{root}/fingerprints").collect()
-    except Exception:
-        return {}
-    return {r["category"]: (r["rows"], r["digest"]) for r in rows}
+    rows = tables.read_written(spark, f"{root}/fingerprints")
+    return {} if rows is None else {r["category"]: (r["rows"], r["digest"]) for r in rows.collect()}
 
 
 def load_model(root: str, category: str) -> ALSModel:

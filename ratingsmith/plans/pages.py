@@ -35,6 +35,10 @@ from ratingsmith.sources import csv as csv_io
 from ratingsmith.sources import tables
 
 
+#: Columns that only order an export's rows; files have no index column.
+RUNNING_NUMBERS = ("position", "rank")
+
+
 def _stem(prefix: str, *parts) -> F.Column:
     pieces = [F.lit(prefix)]
     for p in parts:
@@ -53,7 +57,7 @@ def _write(df: DataFrame, root: str, order: list[str]) -> DataFrame:
     # many small stems share a task, and still splits a very large stem over several tasks.
     keys = ["file_stem", *order]
     data = (done.drop("category").repartitionByRange(shuffle_partitions(df.sparkSession), *keys)
-            .sortWithinPartitions(*keys))
+            .sortWithinPartitions(*keys).drop(*RUNNING_NUMBERS))
     csv_io.export_csv(data, root, mode="append", partition_by=["file_stem"])
     return done.groupBy("file_stem", "category").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -74,7 +78,7 @@ def user_exports(clean: DataFrame, served: DataFrame, rec: models.Recommender, r
     rec_counts = _write(recs.select("file_stem", "category", "rank", "product_id", "title", "score"), root, ["rank"])
     # A recommendation list may be empty (no popular products yet) and still be offered.
     offered = asks.select(_stem("recommandations", F.col("user_id"), F.col("category")).alias("file_stem"), "category")
-    return hist_counts.unionByName(_with_zeros(offered, rec_counts))
+    return hist_counts.unionByName(_with_zeros(offered, rec_counts, root, ["product_id", "title", "score"]))
 
 
 def product_exports(clean: DataFrame, served: DataFrame, root: str) -> DataFrame:
@@ -88,7 +92,7 @@ def product_exports(clean: DataFrame, served: DataFrame, root: str) -> DataFrame
     sim = others.withColumn("file_stem", _stem("similaires", F.col("selected_id"), F.col("category")))
     sim_counts = _write(sim.select("file_stem", "category", "rank", *rankings.STAT_COLUMNS), root, ["rank"])
     offered = picks.select(_stem("similaires", F.col("selected_id"), F.col("category")).alias("file_stem"), "category")
-    return rev_counts.unionByName(_with_zeros(offered, sim_counts))
+    return rev_counts.unionByName(_with_zeros(offered, sim_counts, root, rankings.STAT_COLUMNS))
 
 
 def global_exports(clean: DataFrame, raw: DataFrame, cats: DataFrame, root: str) -> DataFrame:
@@ -107,14 +111,16 @@ def global_exports(clean: DataFrame, raw: DataFrame, cats: DataFrame, root: str)
     sample = rankings.sample_reviews(c).withColumn("file_stem", _stem("donnees", F.col("category")))
     out = out.unionByName(_write(sample.select("file_stem", "category", "position", *rankings.SAMPLE_ORDER),
                                  root, ["position"]))
-    offered = (cats.select("category").distinct()
-               .select(F.explode(F.array(_stem("top_produits", F.col("category")),
-                                         _stem("donnees", F.col("category")))).alias("file_stem"), "category"))
-    return _with_zeros(offered, out)
+    for prefix, columns in [("top_produits", rankings.STAT_COLUMNS), ("donnees", rankings.SAMPLE_ORDER)]:
+        offered = cats.select(_stem(prefix, F.col("category")).alias("file_stem"), "category").distinct()
+        out = _with_zeros(offered, out, root, columns)
+    return out
 
 
-def _with_zeros(offered: DataFrame, written: DataFrame) -> DataFrame:
-    """Row counts of every offered stem, 0 for a stem whose export has no rows."""
+def _with_zeros(offered: DataFrame, written: DataFrame, root: str, columns: list[str]) -> DataFrame:
+    """Row counts of every offered stem; one without rows gets a file that has the header alone."""
+    empty = offered.join(written.select("file_stem"), "file_stem", "left_anti")
+    csv_io.export_headers(empty.select("file_stem"), root, columns)
     filled = offered.join(written.select("file_stem", "rows"), "file_stem", "left")
     extra = written.join(offered.select("file_stem"), "file_stem", "left_anti")
     return (filled.select("file_stem", "category", F.coalesce(F.col("rows"), F.lit(0).cast("bigint")).alias("rows"))

@@ -30,6 +30,12 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.csv(path)
 
 
+def export_headers(stems: DataFrame, path: str, columns: list[str]) -> None:
+    """Adds a file with the header alone for each `file_stem`, for exports without rows."""
+    header = stems.select("file_stem", *[F.lit(name).alias(name) for name in columns])
+    header.write.mode("append").options(**{**CSV_OPTIONS, "header": "false"}).partitionBy("file_stem").csv(path)
+
+
 def _typed(text: F.Column, dtype: T.DataType) -> F.Column:
     if isinstance(dtype, T.StringType):
         return text

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingsmith.schema import TABLE_SCHEMAS
@@ -16,6 +17,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet rows a job has written under `path` so far, or None before its first rows.
+
+    Only a missing or empty folder counts as unwritten; damaged files are errors.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}:
+            return None
+        raise
+
+
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reviews")
 

@@ -19,13 +19,14 @@ from ratingsmith.plans.ingest import review_rows
 from ratingsmith.schema import STORED_REVIEW_SCHEMA
 from ratingsmith.session import materialize
 from ratingsmith.sources.dumps import numbered_lines
-from ratingsmith.streaming.common import run_available
+from ratingsmith.sources.tables import read_written
+from ratingsmith.streaming.common import MAX_FILE_AGE, run_available
 
 
 def dump_ingest_writer(spark: SparkSession, inbox: str, manifest: DataFrame, table_root: str,
                        malformed_root: str, max_files: int = 64):
     """The streaming write that converts each newly delivered file under `inbox`."""
-    lines = (spark.readStream.option("recursiveFileLookup", "true")
+    lines = (spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
              .option("maxFilesPerTrigger", str(max_files)).text(inbox)
              .select("value", F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_block_start").alias("_block")))
@@ -49,8 +50,7 @@ def run_dump_ingest(spark: SparkSession, inbox: str, manifest: DataFrame, table_
 
 def read_ingested(spark: SparkSession, table_root: str) -> DataFrame:
     """The rows appended so far, with the stored review columns."""
-    try:
-        return spark.read.parquet(table_root).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_REVIEW_SCHEMA.fields])
-    except Exception:
+    rows = read_written(spark, table_root)
+    if rows is None:
         return spark.createDataFrame([], STORED_REVIEW_SCHEMA)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_REVIEW_SCHEMA.fields])

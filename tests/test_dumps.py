@@ -1,4 +1,4 @@
-"""Dump splitting and parsing: SQL over the real tables, a plain line-by-line parser on
+"""Dump splitting and parsing: SQL over the real tables, known rows for
 edge cases, and split safety when dump files are read as text."""
 
 import os
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingsmith.operators import parsing
 from ratingsmith.plans import ingest
-from ratingsmith.schema import DUMP_KEYS, REVIEW_COLUMNS
+from ratingsmith.schema import REVIEW_COLUMNS
 from ratingsmith.sources.dumps import read_dump_lines
 from tests.compare import assert_same, duck
 
@@ -30,86 +30,37 @@ def test_dump_job_matches_sql(spark, request, folder, job, sql):
     assert_same(job(spark, tables_dir), duck(tables_dir), sql)
 
 
-def _is_decimal(v: str) -> bool:
-    import re
-    return re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) is not None
-
-
-def line_by_line_parse(text_lines):
-    """A plain line-by-line parser of the dump rules, malformed numbers as null."""
-    out, current, start = [], {}, None
-    for no, raw in enumerate(text_lines, 1):
-        line = raw.strip()
-        if not line:
-            if current:
-                out.append((start, current))
-            current, start = {}, None
-            continue
-        if start is None:
-            start = no
-        for key, col in DUMP_KEYS:
-            prefix = key + ":"
-            if line.startswith(prefix):
-                value = line[len(prefix):].split(prefix)[0].strip()
-                current[col] = value
-                break
-        else:
-            current.setdefault("_seen", True)
-    if current:
-        out.append((start, current))
-    rows = []
-    for start, rec in out:
-        if not any(c in rec for c in REVIEW_COLUMNS):
-            continue
-        row = [start]
-        for col in REVIEW_COLUMNS:
-            v = rec.get(col)
-            if v is None:
-                row.append(None)
-            elif col == "price":
-                row.append(float(v) if v != "unknown" and _is_decimal(v) else None)
-            elif col == "rating":
-                row.append(float(v) if _is_decimal(v) else None)
-            elif col == "review_time":
-                ok = v.lstrip("+-").isdigit() and v[:1] in "+-0123456789" and -2**63 <= int(v) < 2**63
-                row.append(int(v) if ok else None)
-            elif col == "user_name":
-                row.append(v.replace('"', "") or None)
-            else:
-                row.append(v or None)
-        rows.append(tuple(row))
-    return rows
-
-
 A = "product/productId: A"
 B = "product/productId: B"
+#: Lines of a file, and the rows expected of it: start line and the columns that are not null.
 EDGE_CASES = {
-    "no_final_newline": [A, "", B],
-    "leading_and_runs": ["", "", A, "", "", "", "", B, "", ""],
-    "whitespace_separator": [A, " \t", B],
-    "ideographic_space_separator": [A, "　", B],
-    "indented_key": ["\t A"],
-    "no_separator_merges": [A, B],
-    "unknown_key_only": ["other/key: x"],
-    "continuation_ignored": ["review/text: one", "two"],
-    "unknown_price_only": ["product/price: unknown"],
-    "repeated_key_text": ["review/text: a review/text: b"],
-    "empty_title": [A, "product/title:"],
-    "bom_first_line": ["﻿product/productId: A", "product/title: T"],
-    "quotes_in_name": [A, 'review/profileName: Ana "Fixer"'],
-    "bad_numbers": [A, "product/price: Unknown", "review/score:", "review/time: 1.5"],
-    "signed_time": [A, "review/time: +1356998400", "review/score: 4.0e0"],
-    "huge_time": [A, "review/time: 99999999999999999999"],
+    "no_final_newline": ([A, "", B], [(1, {"product_id": "A"}), (3, {"product_id": "B"})]),
+    "leading_and_runs": (["", "", A, "", "", "", "", B, "", ""], [(3, {"product_id": "A"}), (8, {"product_id": "B"})]),
+    "whitespace_separator": ([A, " \t", B], [(1, {"product_id": "A"}), (3, {"product_id": "B"})]),
+    "ideographic_space_separator": ([A, "\u3000", B], [(1, {"product_id": "A"}), (3, {"product_id": "B"})]),
+    "indented_key": (["\t " + A], [(1, {"product_id": "A"})]),
+    "no_separator_merges": ([A, B], [(1, {"product_id": "B"})]),
+    "unknown_key_only": (["other/key: x"], []),
+    "continuation_ignored": (["review/text: one", "two"], [(1, {"review_text": "one"})]),
+    "unknown_price_only": (["product/price: unknown"], [(1, {})]),
+    "repeated_key_text": (["review/text: a review/text: b"], [(1, {"review_text": "a"})]),
+    "empty_title": ([A, "product/title:"], [(1, {"product_id": "A"})]),
+    "bom_first_line": (["\ufeffproduct/productId: A", "product/title: T"], [(1, {"title": "T"})]),
+    "quotes_in_name": ([A, 'review/profileName: Ana "Fixer"'], [(1, {"product_id": "A", "user_name": "Ana Fixer"})]),
+    "bad_numbers": ([A, "product/price: Unknown", "review/score:", "review/time: 1.5"], [(1, {"product_id": "A"})]),
+    "signed_time": ([A, "review/time: +1356998400", "review/score: 4.0e0"],
+                    [(1, {"product_id": "A", "review_time": 1356998400, "rating": 4.0})]),
+    "huge_time": ([A, "review/time: 99999999999999999999"], [(1, {"product_id": "A"})]),
 }
 
 
 @pytest.mark.parametrize("name", sorted(EDGE_CASES))
-def test_edge_cases_match_line_parser(spark, name):
-    text = EDGE_CASES[name]
+def test_edge_cases_give_known_rows(spark, name):
+    text, expected = EDGE_CASES[name]
     lines = spark.createDataFrame([("f.txt", i + 1, v, "\n") for i, v in enumerate(text)],
                                   "file_name string, line_no long, value string, eol string")
     got = Counter(tuple(r)[1:] for r in parsing.parse_reviews(lines).collect())
-    assert got == Counter(line_by_line_parse(text))
+    assert got == Counter((start, *[values.get(c) for c in REVIEW_COLUMNS]) for start, values in expected)
 
 
 def test_strict_parse_fails_on_overridden_malformed_number(spark):

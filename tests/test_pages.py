@@ -1,6 +1,9 @@
 """Page batches write the dashboard's exports, and the report counts what was written."""
 
+import glob
+import os
 import tempfile
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
@@ -15,6 +18,10 @@ def test_dashboard_exports_match_report(spark, sf001):
     written = spark.read.options(**csv_io.CSV_OPTIONS).csv(root)
     on_disk = {r["file_stem"]: r["count"] for r in written.groupBy("file_stem").count().collect()}
     assert {s for s, r in report.items() if r["rows"] > 0} == set(on_disk)
+    files = {os.path.basename(folder)[len("file_stem="):]: names for folder, _, names in os.walk(root) if "file_stem=" in folder}
+    assert set(report) == {unquote(stem) for stem in files}
+    headers = {open(path, encoding="utf-8").readline() for path in glob.glob(f"{root}/**/*.csv", recursive=True)}
+    assert all(line and "position" not in line and "rank" not in line for line in headers)
     assert all(report[s]["rows"] == n for s, n in on_disk.items())
     kinds = {s.split("_")[0] for s in report}
     assert kinds == {"historique", "recommandations", "produit", "similaires", "distribution", "top", "donnees"}
@@ -35,7 +42,6 @@ def test_history_export_equals_history_rows(spark, sf001):
     want = (hist.join(served.where((F.col("category") == one["category"]) & (F.col("selected_id") == one["selected_id"]))
                       .select("request_id").limit(1), "request_id"))
     assert back.count() == want.count() > 0
-    assert sorted(int(r["position"]) for r in back.collect()) == list(range(1, want.count() + 1))
 
 
 def test_sample_export_round_trips_text(spark, sf001):
