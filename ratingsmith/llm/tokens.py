@@ -1,8 +1,8 @@
 """Token ids of whole texts, from a byte-level BPE file of the tokenizers library.
 
 Byte-level BPE never merges across the places where white space follows another character or
-where a word ends, so a text's ids are those of its stretches between such places. Stretches repeat, and each worker
-remembers the ids of those it has met; the library itself encodes every new one.
+where a word ends, so a text's ids are those of its stretches between such places. Stretches
+repeat, and each worker remembers the ids of those it has met; the library encodes every new one.
 """
 
 from __future__ import annotations
