@@ -32,6 +32,13 @@ def review_dates(raw: DataFrame) -> DataFrame:
                       review_date("review_time").alias("date"))
 
 
+def repeated_reviews(raw: DataFrame) -> DataFrame:
+    """Review rows stored more than once in a category, with their number of copies."""
+    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > F.lit(1))
+
+
+REPEATED_REVIEWS_SQL = "SELECT *, COUNT(*) AS copies FROM reviews GROUP BY ALL HAVING COUNT(*) > 1"
+
 CLEAN_REVIEWS_SQL = """
 SELECT category, product_id, title, price, user_id, user_name, helpfulness,
        CAST(rating AS FLOAT) AS rating, review_time, review_summary, review_text

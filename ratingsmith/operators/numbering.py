@@ -29,22 +29,19 @@ HOT_FLOOR_ROWS = 250_000
 
 
 def _hot_groups(df: DataFrame, group_cols: list[str], min_rows: int | None) -> list[tuple]:
-    """Keys of the groups above the hot threshold, with their row counts.
+    """Keys of the groups above the hot threshold.
 
-    Candidates above the floor are found first; only if there are any is the total counted
-    to apply the share rule. At most total / threshold groups can qualify, so the list is
-    bounded whatever the data size.
+    The total is counted first, so only groups above a share of it are collected: at most
+    shuffle partitions / HOT_SHARE_OF_PARTITION of them, whatever the data size.
     """
-    def above(limit: int):
-        return [tuple(r) for r in df.groupBy(*group_cols).count().where(F.col("count") > F.lit(limit)).collect()]
-
-    if min_rows is not None:
-        return [r[:-1] for r in above(min_rows)]
-    candidates = above(HOT_FLOOR_ROWS)
-    if not candidates:
-        return []
-    share = int(df.count() * HOT_SHARE_OF_PARTITION / shuffle_partitions(df.sparkSession))
-    return [r[:-1] for r in candidates if r[-1] > share]
+    if min_rows is None:
+        total = df.count()
+        if total <= HOT_FLOOR_ROWS:
+            return []
+        share = int(total * HOT_SHARE_OF_PARTITION / shuffle_partitions(df.sparkSession))
+        min_rows = max(HOT_FLOOR_ROWS, share)
+    large = df.groupBy(*group_cols).count().where(F.col("count") > F.lit(min_rows))
+    return [tuple(r) for r in large.select(*group_cols).collect()]
 
 
 def _range_numbered(df: DataFrame, group_cols: list[str], order: list[Column], name: str) -> DataFrame:

@@ -117,10 +117,20 @@ SAMPLE_ORDER = ["product_id", "title", "price", "user_id", "user_name", "helpful
                 "review_time", "review_summary", "review_text"]
 
 
+# Parts of a category that are each cut to a sample's size before the last step.
+SAMPLE_PARTS = 16
+
+
 def sample_reviews(clean: DataFrame, n: int = 10000) -> DataFrame:
-    """Up to n clean rows per category: the first n in the order of all ten columns."""
+    """Up to n clean rows per category: the first n in the order of all ten columns.
+
+    Each category is first cut to n rows in each of SAMPLE_PARTS parts, so the task that
+    orders the category's sample gets n * SAMPLE_PARTS rows at most, however many there are.
+    """
     order = [F.col(c).asc_nulls_last() for c in SAMPLE_ORDER]
-    return top_k(clean, ["category"], order, n, name="position").select(
+    parts = clean.withColumn("_part", F.pmod(F.xxhash64(*SAMPLE_ORDER), F.lit(SAMPLE_PARTS)))
+    first = top_k(parts, ["category", "_part"], order, n, name="_place")
+    return top_k(first, ["category"], order, n, name="position").select(
         "category", "position", *SAMPLE_ORDER)
 
 

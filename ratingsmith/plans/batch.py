@@ -28,6 +28,11 @@ def review_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.review_dates(tables.reviews(spark, tables_dir))
 
 
+def duplicate_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored reviews that occur more than once; cleaning keeps them, so they count in every mean."""
+    return cleaning.repeated_reviews(tables.reviews(spark, tables_dir))
+
+
 def global_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.global_counts(tables.reviews(spark, tables_dir))
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingsmith.operators import cleaning, indexing, rankings, recommender
+from ratingsmith.operators.numbering import number_within_groups
 from ratingsmith.plans.requests import served_requests
 from ratingsmith.schema import REVIEW_COLUMNS
 from ratingsmith.session import fresh_path, materialize
@@ -75,6 +76,21 @@ class Recommender:
         return indexing.side_index(self.indexes, "user", "user_id", "user_index")
 
 
+@dataclass
+class SavedRecommender:
+    """A recommender read back from its store; it needs none of the reviews it was trained on."""
+
+    indexes: DataFrame
+    models: dict[str, ALSModel]
+    lookup: DataFrame
+
+    def product_lookup(self) -> DataFrame:
+        return self.lookup
+
+    def user_index(self) -> DataFrame:
+        return indexing.side_index(self.indexes, "user", "user_id", "user_index")
+
+
 def fingerprints(clean: DataFrame) -> dict[str, tuple]:
     """(rows, digest) per category of `clean`; one small aggregation, one row per category."""
     # The hash skips nulls, so each column's null flag is hashed too.
@@ -124,6 +140,7 @@ def all_lists(rec: Recommender, k: int = 10) -> DataFrame | None:
 def labelled_recommendations(rec: Recommender, users: DataFrame | None = None, k: int = 10) -> DataFrame:
     """(category, user_id, rank, product_id, title, score) for the given or all users."""
     idx = rec.user_index()
+    spark = idx.sparkSession
     if users is None:
         lists = all_lists(rec, k)
     else:
@@ -131,7 +148,7 @@ def labelled_recommendations(rec: Recommender, users: DataFrame | None = None, k
         wanted = materialize(users.join(idx, ["category", "user_id"]).select("category", "user_index"))
         lists = recommender.recommendation_lists(rec.models, wanted, k)
     if lists is None:
-        return rec.clean.sparkSession.createDataFrame([], LABELLED_SCHEMA)
+        return spark.createDataFrame([], LABELLED_SCHEMA)
     labelled = recommender.label_recommendations(lists, rec.product_lookup())
     return labelled.join(idx, ["category", "user_index"]).select(
         "category", "user_id", "rank", "product_id", "title", "score")
@@ -159,12 +176,21 @@ def recommend_all_users(spark: SparkSession, tables_dir: str, output: str | None
     return spark.read.parquet(path).select("category", "user_id", "rank", "product_id", "title", "score")
 
 
-def personal_or_popular(rec: Recommender, requests: DataFrame, key: list[str], k: int = 10) -> DataFrame:
-    """Recommendations for (key..., category, user_id) requests with the popular fallback."""
+def personal_or_popular(rec: Recommender | SavedRecommender | None, requests: DataFrame, key: list[str],
+                        k: int = 10, clean: DataFrame | None = None) -> DataFrame:
+    """Recommendations for (key..., category, user_id) requests with the popular fallback.
+
+    The popular lists come from the reviews in `clean`, by default those behind the model.
+    Without a model (`rec` is None) everyone gets the popular list.
+    """
+    clean = rec.clean if clean is None else clean
     users = requests.select("category", "user_id").distinct()
-    # Checkpointed once: the fallback split and the join both read the scored lists.
-    personal = materialize(labelled_recommendations(rec, users, k))
-    popular = rankings.popular_products(rec.clean, k)
+    if rec is None or not rec.models:
+        personal = requests.sparkSession.createDataFrame([], LABELLED_SCHEMA)
+    else:
+        # Checkpointed once: the fallback split and the join both read the scored lists.
+        personal = materialize(labelled_recommendations(rec, users, k))
+    popular = rankings.popular_products(clean, k)
     return recommender.with_fallback(requests, personal, popular, key)
 
 
@@ -191,16 +217,71 @@ def recommend_with_fallback(spark: SparkSession, tables_dir: str, category: str
         "user_id", "rank", "product_id", "title", "score", "source")
 
 
-def request_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each served user-page request with personal or popular recommendations."""
-    clean = _clean(spark, tables_dir)
+def _recommendation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     served = served_requests(tables.dashboard_requests(spark, tables_dir), tables.categories(spark, tables_dir),
                              "user", "selected_id")
-    requests = served.select("request_id", "category", F.col("selected_id").alias("user_id"))
-    return personal_or_popular(build_recommender(clean), requests, ["request_id"]).select(
+    return served.select("request_id", "category", F.col("selected_id").alias("user_id"))
+
+
+def request_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each served user-page request with personal or popular recommendations."""
+    rec = build_recommender(_clean(spark, tables_dir))
+    return personal_or_popular(rec, _recommendation_requests(spark, tables_dir), ["request_id"]).select(
         "request_id", "rank", "product_id", "title", "score", "source")
 
 
+def recommend_from_saved_models(spark: SparkSession, tables_dir: str, trained_until: int = 1_262_304_000,
+                                store: str | None = None) -> DataFrame:
+    """Answers user-page requests from recommenders saved before the newest reviews came in.
+
+    Models are trained on reviews older than `trained_until` (Unix seconds) and saved, unless
+    `store` holds some already. Requests are answered from the store alone; reviewers it does
+    not know get the popular list over all reviews.
+    """
+    root = store or fresh_path(spark, "recommenders")
+    if not saved_fingerprints(spark, root):
+        older = stored_clean(spark, tables_dir).where(F.col("review_time") < F.lit(trained_until))
+        save_recommender(build_recommender(older), root)
+    return personal_or_popular(load_recommender(spark, root), _recommendation_requests(spark, tables_dir),
+                               ["request_id"], clean=_clean(spark, tables_dir)).select(
+        "request_id", "rank", "product_id", "title", "score", "source")
+
+
+def recommendation_holdout_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's error on ratings its model has not seen, next to guessing the mean rating.
+
+    Every fifth pair of user and product, in the order of their ids, is held out with all its
+    ratings. Pairs whose user or product has no other ratings cannot be scored.
+    """
+    clean = _clean(spark, tables_dir).select("category", "user_id", "product_id", "rating")
+    pairs = number_within_groups(clean.select("category", "user_id", "product_id").distinct(), ["category"],
+                                 [F.col("user_id").asc(), F.col("product_id").asc()])
+    split = materialize(clean.join(pairs, ["category", "user_id", "product_id"])
+                        .withColumn("held_out", F.col("position") % 5 == 0))
+    training = split.where("NOT held_out")
+    indexes = materialize(indexing.rating_indexes(training))
+    models = recommender.train_models(indexing.index_ratings(training, indexes))
+    sizes = split.groupBy("category").agg(
+        F.count_if(~F.col("held_out")).alias("train_rows"), F.count_if("held_out").alias("held_out_rows"),
+        F.avg(F.when(~F.col("held_out"), F.col("rating").cast("double"))).alias("mean"))
+    scored = spark.createDataFrame([], "category string, scored_rows long, rmse double, baseline_rmse double")
+    if models:
+        factors = recommender.factors(models).join(indexes, ["category", "side", "index"])
+        users, products = [factors.where(F.col("side") == F.lit(side)).select(
+            "category", F.col("id").alias(f"{side}_id"), F.col("features").alias(side)) for side in ("user", "product")]
+        product = F.zip_with("user", "product", lambda a, b: a.cast("double") * b)
+        rated = (split.where("held_out").join(users, ["category", "user_id"]).join(products, ["category", "product_id"])
+                 .join(F.broadcast(sizes.select("category", "mean")), "category")
+                 .withColumn("guess", F.aggregate(product, F.lit(0.0), lambda total, x: total + x)))
+        scored = rated.groupBy("category").agg(
+            F.count(F.lit(1)).alias("scored_rows"),
+            *[F.sqrt(F.avg(F.pow(F.col("rating") - F.col(guess), 2))).alias(name)
+              for guess, name in [("guess", "rmse"), ("mean", "baseline_rmse")]])
+    return sizes.join(scored, "category", "left").select(
+        "category", "train_rows", "held_out_rows", F.coalesce("scored_rows", F.lit(0)).cast("bigint").alias("scored_rows"),
+        "rmse", "baseline_rmse")
+
+
 def _encode(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", lambda m: f"~{ord(m.group()):04x}", name)
 
@@ -237,6 +318,19 @@ def load_model(root: str, category: str) -> ALSModel:
     return ALSModel.load(f"{root}/models/{_encode(category)}")
 
 
+def load_recommender(spark: SparkSession, root: str) -> SavedRecommender | None:
+    """The recommenders that `save_recommender` wrote under `root`; None if it holds none."""
+    categories = sorted(saved_fingerprints(spark, root))
+    if not categories:
+        return None
+    with ThreadPoolExecutor(max_workers=min(4, len(categories))) as pool:
+        models = dict(zip(categories, pool.map(lambda c: load_model(root, c), categories), strict=True))
+    indexes = spark.read.schema("side string, id string, index int, count long, category string").parquet(f"{root}/indexes")
+    lookup = spark.read.schema("product_index int, product_id string, title string, category string").parquet(
+        f"{root}/product_lookup")
+    return SavedRecommender(indexes, models, lookup)
+
+
 def stored_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean reviews of the categories the catalog lists with a stored table."""
     stored = catalog_source.stored_categories(tables.categories(spark, tables_dir)).select(

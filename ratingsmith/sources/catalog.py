@@ -56,16 +56,17 @@ def read_category_reviews(catalog: DataFrame, reviews: DataFrame, category: str)
     return reviews.where(F.col("category") == F.lit(category)).select(*REVIEW_COLUMNS)
 
 
-def read_category_table(catalog: DataFrame, category: str, root: str, fmt: str = "csv") -> DataFrame:
+def read_category_table(catalog: DataFrame, category: str, root: str, fmt: str = "csv",
+                        line_breaks: bool = True) -> DataFrame:
     """One category's stored table read from `<root>/<table_path>` with fixed column types.
 
     A headered CSV table is bound by column name and cast, so ids keep leading zeros and
-    no type is inferred from values.
+    no type is inferred from values. `line_breaks` is as in `read_csv`.
     """
     path = f"{root.rstrip('/')}/{resolve_category(catalog, category)}"
     spark = catalog.sparkSession
     if fmt == "csv":
-        return read_csv(spark, path, REVIEW_SCHEMA)
+        return read_csv(spark, path, REVIEW_SCHEMA, line_breaks)
     return spark.read.schema(REVIEW_SCHEMA).parquet(path).select(*REVIEW_COLUMNS)
 
 

@@ -47,12 +47,14 @@ def _typed(text: F.Column, dtype: T.DataType) -> F.Column:
     return text.try_cast(dtype)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Reads headered CSV under `path`, binding `schema`'s columns by name.
 
     Columns are read as text and cast by name; a column missing from the header is null.
+    Files whose fields may hold line breaks are read by one task each; with `line_breaks` off,
+    large files are split across tasks.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(line_breaks).lower()).csv(path)
     present = set(raw.columns)
     cols = []
     for field in schema.fields:

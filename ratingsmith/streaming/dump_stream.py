@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from ratingsmith.operators import parsing
 from ratingsmith.plans.ingest import review_rows
 from ratingsmith.schema import STORED_REVIEW_SCHEMA
-from ratingsmith.session import materialize
+from ratingsmith.session import fresh_path, materialize
+from ratingsmith.sources import tables
 from ratingsmith.sources.dumps import numbered_lines
 from ratingsmith.sources.tables import read_written
-from ratingsmith.streaming.common import MAX_FILE_AGE, run_available
+from ratingsmith.streaming.common import MAX_FILE_AGE, run_available, table_stream
 
 
 def dump_ingest_writer(spark: SparkSession, inbox: str, manifest: DataFrame, table_root: str,
@@ -33,15 +34,45 @@ def dump_ingest_writer(spark: SparkSession, inbox: str, manifest: DataFrame, tab
 
     def convert(batch: DataFrame, batch_id: int) -> None:
         numbered = numbered_lines(batch.withColumn("_id", F.monotonically_increasing_id()), inbox)
-        records = materialize(parsing.parsed_records(numbered))
-        (parsing.malformed_from_records(records).write.mode("overwrite")
-         .parquet(f"{malformed_root}/batch={batch_id}"))
-        (review_rows(records, manifest).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("category", "batch").parquet(table_root))
+        append_batch(numbered, manifest, batch_id, table_root, malformed_root)
 
     return lines.writeStream.outputMode("append").foreachBatch(convert)
 
 
+def append_batch(lines: DataFrame, manifest: DataFrame, batch_id: int, table_root: str, malformed_root: str) -> None:
+    """Converts the numbered lines of one batch's files and appends them as that batch's partitions."""
+    records = materialize(parsing.parsed_records(lines))
+    (parsing.malformed_from_records(records).write.mode("overwrite")
+     .parquet(f"{malformed_root}/batch={batch_id}"))
+    (review_rows(records, manifest).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("category", "batch").parquet(table_root))
+
+
+def delivery_ingest_writer(deliveries: DataFrame, lines: DataFrame, table_root: str, malformed_root: str):
+    """The streaming write that converts each file once it is listed in the stream of `deliveries`.
+
+    For dumps kept as a table of `lines`; a file that is listed again is not converted again.
+    """
+    def convert(batch: DataFrame, batch_id: int) -> None:
+        listed = materialize(batch)
+        delivered = lines.join(listed.select("file_name"), "file_name", "left_semi")
+        append_batch(delivered, listed, batch_id, table_root, malformed_root)
+
+    return deliveries.dropDuplicates(["file_name"]).writeStream.outputMode("append").foreachBatch(convert)
+
+
+def dump_ingest_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Follows the delivery manifest, converts each delivered file once and returns the stored rows.
+
+    Given the same `folder` again, it converts only files delivered since.
+    """
+    run = folder or fresh_path(spark, "dump_ingest")
+    deliveries = table_stream(spark, tables_dir, "dump_files", glob="dump_files.parquet")
+    writer = delivery_ingest_writer(deliveries, tables.dump_lines(spark, tables_dir), f"{run}/tables", f"{run}/malformed")
+    run_available(writer, f"{run}/checkpoint")
+    return read_ingested(spark, f"{run}/tables")
+
+
 def run_dump_ingest(spark: SparkSession, inbox: str, manifest: DataFrame, table_root: str,
                     malformed_root: str, checkpoint: str, max_files: int = 64) -> None:
     """Converts every file delivered so far that earlier runs have not converted."""
