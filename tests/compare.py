@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import math
 import os
 from collections import Counter
 
 import duckdb
 
-TABLES = ["reviews", "dump_lines", "dump_files", "categories", "dashboard_requests"]
-
-
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f'CREATE VIEW "{name}" AS SELECT * FROM read_parquet(\'{path}\')')
     return con
 
 
