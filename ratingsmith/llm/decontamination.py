@@ -1,10 +1,11 @@
 """Benchmark decontamination: documents that hold a test item, found by BM25 with block-max WAND.
 
-Test items form an inverted index. Each passage of each document is a query, and an item's score
-is its share of the score that the item's own text would get. An item is retrieved at LEAST_SCORE
-or more. Words whose highest scores together stay below that need no look-up unless some rarer
-word is there; blocks of items whose highest scores cannot add up to it are skipped. That leaves
-few passages to score in full, and loses none.
+Test items form an inverted index. Each document is a query, and an item's score is its share of
+the score that the item's own text would get. What an item must score to be retrieved follows from
+the words that may be lacking while the overlaps below are still reached, so retrieval rejects
+nothing that they accept. Words whose highest scores together stay far below that need no look-up
+unless some rarer word is there; blocks of items whose highest scores cannot add up to it are
+skipped. That leaves few documents to score in full, and loses none.
 
 A retrieved item counts as found if the document holds at least OVERLAP of the five-word shingles
 of its first half (the question) and of its second half (the answer). Items of under five words
@@ -26,8 +27,11 @@ from ratingsmith.llm.tables import documents
 from ratingsmith.llm.words import ALPHANUMERIC, Words, find_words, runs, slices
 from ratingsmith.sources.tables import read_table
 
-LEAST_SCORE = 0.8
 OVERLAP = 0.8
+#: Share of the score needed that the commonest words may have together without a look-up.
+IDLE = 0.1
+#: Room for sums in single precision.
+ROUNDING = 1e-4
 SHINGLE_WORDS = 5
 #: BM25's usual settings for repeated words and long items.
 K1, B = 1.2, 0.75
@@ -35,7 +39,32 @@ K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
 #: Items in one index; more items take further passes over the documents.
 INDEX_ITEMS = 20_000
-LEAST_PASSAGE_WORDS = 64
+
+
+def most_lacking(values: np.ndarray, shingles: np.ndarray, length: int) -> float:
+    """The most of an item's word `values` that a text can lack while OVERLAP of both halves is there.
+
+    A word is lacking only where all shingles over it are. Going from left to right, `best` holds
+    the most so far by how many of the last shingles lack in a row, and how many in this half.
+    """
+    half = -(-len(shingles) // 2)
+    best = np.zeros((length + 1, 1))
+    best[:length] = -np.inf
+    for start, end in ((0, half), (half, len(shingles))):
+        firsts = np.unique(shingles[start:end], return_index=True)[1]
+        counts = np.isin(np.arange(end - start), firsts)
+        allowed = int(len(firsts) * (1 - OVERLAP) + 1e-9)
+        best = np.column_stack([best.max(axis=1), np.full((length + 1, allowed), -np.inf)])
+        for value, counted in zip(values[start:end], counts, strict=True):
+            lacks = best
+            if counted:
+                lacks = np.full_like(best, -np.inf)
+                lacks[:, 1:] = best[:, :-1]
+            best = np.vstack([best.max(axis=0), lacks[:-1]])
+            best[length] = np.maximum(best[length], lacks[length]) + value
+    # The last words have no shingle of their own; as many of them lack as shingles before them.
+    ends = np.concatenate([[0], np.cumsum(values[len(shingles) :][::-1])])
+    return float((best.max(axis=1) + np.append(ends, ends[-1])).max())
 
 
 class ItemIndex:
@@ -46,8 +75,6 @@ class ItemIndex:
         sizes, bounds = words.counts(), words.bounds()
         self.items = len(texts)
         self.blocks = -(-self.items // BLOCK_ITEMS)
-        #: A passage is two of these; each item stands whole in some passage.
-        self.stride = max(LEAST_PASSAGE_WORDS, int(sizes.max(initial=0)))
         self.words, term = np.unique(words.hash, return_inverse=True)
         pair, times = np.unique(term * self.items + words.text, return_counts=True)
         self.term, self.item = pair // self.items, pair % self.items
@@ -56,24 +83,33 @@ class ItemIndex:
         length = 1 - B + B * sizes / max(sizes.mean() if len(sizes) else 1, 1)
         score = rarity[self.term] * times * (K1 + 1) / (times + K1 * length[self.item])
         self.score = score / np.bincount(self.item, score, self.items)[self.item]
+        #: The share of its own score at which each item is retrieved.
+        self.least = np.ones(self.items)
+        self.halves = []
+        worth = self.score / times
+        for item, size in enumerate(sizes):
+            place = slice(bounds[item], bounds[item + 1])
+            own = Words(1, np.zeros(size, int), *[None] * 2, words.hash[place], *[None] * 2)
+            length = min(SHINGLE_WORDS, int(size))
+            shingles = runs(own, length)[1] if size else np.zeros(0, np.uint64)
+            half = -(-len(shingles) // 2)
+            self.halves.append((length, np.unique(shingles[:half]), np.unique(shingles[half:])))
+            if size:
+                values = worth[np.searchsorted(pair, term[place] * self.items + item)]
+                self.least[item] = (1 - most_lacking(values, shingles, length)) * (1 - ROUNDING)
+        # From here on an item is retrieved at a score of 1.
+        self.score /= self.least[self.item]
         self.first = np.searchsorted(self.term, np.arange(len(self.words) + 1))
         self.highest = np.zeros((len(self.words), self.blocks), np.float32)
         np.maximum.at(self.highest, (self.term, self.item // BLOCK_ITEMS), self.score)
-        # The commonest words by their highest scores, while they cannot reach LEAST_SCORE together.
+        # The commonest words by their highest scores, while they cannot reach 1 together.
         top = self.highest.max(axis=1, initial=0)
         order = np.argsort(top)
         total = np.cumsum(top[order])
-        idle = total < LEAST_SCORE / 8
+        idle = total < IDLE
         self.needed = np.ones(len(self.words), bool)
         self.needed[order[idle]] = False
         self.idle_score = float(total[idle].max(initial=0))
-        self.halves = []
-        for item, size in enumerate(sizes):
-            own = Words(1, np.zeros(size, int), *[None] * 2, words.hash[bounds[item] : bounds[item + 1]], *[None] * 2)
-            length = min(SHINGLE_WORDS, int(size))
-            shingles = runs(own, length)[1] if size else np.zeros(0, np.uint64)
-            half = -(-len(shingles) // 2)
-            self.halves.append((length, np.unique(shingles[:half]), np.unique(shingles[half:])))
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question overlap, answer overlap) of the items in one slice."""
@@ -84,36 +120,32 @@ class ItemIndex:
         term = np.minimum(np.searchsorted(self.words, words.hash), len(self.words) - 1)
         known = np.flatnonzero(self.words[term] == words.hash)
         text = words.text[known]
-        passages = np.diff(bounds) // self.stride + 1
-        first = np.concatenate([[0], np.cumsum(passages)])
-        passage = first[text] + (known - bounds[text]) // self.stride
-        # Every passage starts with one stride of words and ends with the next.
         needed = self.needed[term[known]]
-        pairs = np.concatenate([passage[needed], passage[needed] - 1]) * len(self.words) + np.tile(term[known][needed], 2)
-        pairs = np.unique(pairs[np.concatenate([np.ones(needed.sum(), bool), passage[needed] > first[text[needed]]])])
-        reach = np.full((first[-1], self.blocks), self.idle_score, np.float32)
+        pairs = np.unique(text[needed] * len(self.words) + term[known][needed])
+        reach = np.full((len(texts), self.blocks), self.idle_score, np.float32)
         np.add.at(reach, pairs // len(self.words), self.highest[pairs % len(self.words)])
-        best: dict[tuple[int, int], float] = {}
-        for at in np.flatnonzero(reach.max(axis=1) >= LEAST_SCORE):
-            here = slice(*np.searchsorted(passage, [at, at + 2]))
-            owner = int(np.searchsorted(first, at, side="right")) - 1
-            terms = np.unique(term[known[here]][text[here] == owner])
+        for at in np.flatnonzero(reach.max(axis=1) >= 1):
+            terms = np.unique(term[known[slice(*np.searchsorted(text, [at, at + 1]))]])
             holders = self.first[terms + 1] - self.first[terms]
             listed = np.arange(holders.sum()) + np.repeat(self.first[terms + 1] - np.cumsum(holders), holders)
-            listed = listed[reach[at][self.item[listed] // BLOCK_ITEMS] >= LEAST_SCORE]
+            listed = listed[reach[at][self.item[listed] // BLOCK_ITEMS] >= 1]
             scores = np.bincount(self.item[listed], self.score[listed], self.items)
-            for item in np.flatnonzero(scores >= LEAST_SCORE):
-                best[owner, int(item)] = max(best.get((owner, int(item)), 0), float(scores[item]))
-        shingles: dict[tuple[int, int], np.ndarray] = {}
-        for (owner, item), score in best.items():
-            length, question, answer = self.halves[item]
-            if (owner, length) not in shingles:
-                own = words.hash[bounds[owner] : bounds[owner + 1]]
-                shingles[owner, length] = runs(Words(1, np.zeros(len(own), int), *[None] * 2, own, *[None] * 2), length)[1]
-            overlaps = [float(np.isin(half, shingles[owner, length]).mean()) if len(half) else 1.0
-                        for half in (question, answer)]
-            if min(overlaps) >= OVERLAP:
-                yield owner, item, min(score, 1.0), *overlaps
+            own = words.hash[bounds[at] : bounds[at + 1]]
+            shingles: dict[int, np.ndarray] = {}
+            for item in np.flatnonzero(scores >= 1):
+                length, *halves = self.halves[item]
+                if length not in shingles:
+                    shingles[length] = np.unique(runs(Words(1, np.zeros(len(own), int), *[None] * 2, own, *[None] * 2), length)[1])
+                overlaps = [_share_in(half, shingles[length]) for half in halves]
+                if min(overlaps) >= OVERLAP:
+                    yield int(at), int(item), min(float(scores[item] * self.least[item]), 1.0), *overlaps
+
+
+def _share_in(half: np.ndarray, shingles: np.ndarray) -> float:
+    """The share of `half` that is among the sorted `shingles`; 1 if it is empty."""
+    if not len(half) or not len(shingles):
+        return float(not len(half))
+    return float((shingles[np.minimum(np.searchsorted(shingles, half), len(shingles) - 1)] == half).mean())
 
 
 def find_test_items(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -69,6 +69,21 @@ def test_index_agrees_with_plain_scores():
     assert {(i, i) for i in range(40)} <= found
 
 
+def test_retrieval_accepts_all_that_the_overlap_accepts():
+    common = sentence(5, 12).split()
+    chooser = random.Random(4)
+    items = []
+    for i in range(60):  # the rare words stand at both ends
+        middle = chooser.choices(common, k=26)
+        items.append(" ".join([f"first{i}", f"second{i}", *middle, f"third{i}", f"last{i}"]))
+    index = decontamination.ItemIndex(items)
+    trimmed = [" ".join(item.split()[2:-2]) for item in items]
+    apart = [" ".join(item.split()[:17]) + " " + sentence(6, 500) + " " + " ".join(item.split()[13:]) for item in items]
+    for texts in (trimmed, apart):
+        found = {(text, item) for text, item, *_ in index.find(pa.array(texts, pa.large_string()))}
+        assert {(i, i) for i in range(60)} <= found
+
+
 def test_license_rules():
     def labels(text):
         return sorted({one.label for one in licenses.detect(text.lower().encode())})
