@@ -4,7 +4,8 @@ Lines are parsed down a tree of fixed depth: number of words, then the leading w
 template. A template is the rest of the line with its variable fields left open. Fields are words
 that hold a digit or an @, and, in lines of FIELD_WORDS words or more, any one quarter of the
 rest, so that a name or title may change from line to line. Two lines with one template thus agree
-in at least three quarters of their words.
+in at least three quarters of their other words. A template has at least as many fixed words as open
+ones; lines with fewer, such as rows of numbers, recur only where every word is the same.
 
 The document with the smallest id keeps a recurring line; later ones lose it. Lines of fewer than
 LEAST_WORDS words recur by chance and always stay. Null texts stay null. Rows that repeat an id
@@ -36,20 +37,28 @@ def template_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(line, key) of the templates that each line follows."""
     words = find_words(lines, NOT_SPACE)
     marks = np.concatenate([[0], np.cumsum(VARIABLE[words.data])])
-    token = np.where(marks[words.end] > marks[words.start], np.uint64(0), words.hash)
+    variable = marks[words.end] > marks[words.start]
+    token = np.where(variable, np.uint64(0), words.hash)
     bounds = words.bounds()
     sizes = np.diff(bounds)
     place = (np.arange(len(token)) - bounds[:-1][words.text]).astype(np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(token + place * np.uint64(0x9E3779B97F4A7C15)), dtype=np.uint64)])
+    sums, exact = (
+        np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values + place * np.uint64(0x9E3779B97F4A7C15)), dtype=np.uint64)])
+        for values in (token, words.hash))
+    fixed = np.concatenate([[0], np.cumsum(~variable)])
+    n_fixed = fixed[bounds[1:]] - fixed[bounds[:-1]]
     long_enough = np.flatnonzero(sizes >= LEAST_WORDS)
     whole = sums[bounds[1:]] - sums[bounds[:-1]] + mix(sizes.astype(np.uint64))
-    line, key = [long_enough], [mix(whole[long_enough])]
+    same = exact[bounds[1:]] - exact[bounds[:-1]] + mix(sizes.astype(np.uint64))
+    line, key = [long_enough], [mix(np.where(2 * n_fixed >= sizes, whole, same)[long_enough])]
     open_fields = np.flatnonzero(sizes >= FIELD_WORDS)
     first, rest = bounds[open_fields] + LEADING_WORDS, sizes[open_fields] - LEADING_WORDS
     for quarter in range(QUARTERS):
-        field = sums[first + rest * (quarter + 1) // QUARTERS] - sums[first + rest * quarter // QUARTERS]
-        line.append(open_fields)
-        key.append(mix(whole[open_fields] - field + np.uint64(quarter + 1)))
+        start, end = first + rest * quarter // QUARTERS, first + rest * (quarter + 1) // QUARTERS
+        key_of_all = mix(whole[open_fields] - (sums[end] - sums[start]) + np.uint64(quarter + 1))
+        enough = 2 * (n_fixed[open_fields] - (fixed[end] - fixed[start])) >= sizes[open_fields]
+        line.append(open_fields[enough])
+        key.append(key_of_all[enough])
     return np.concatenate(line), np.concatenate(key)
 
 
