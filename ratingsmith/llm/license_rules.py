@@ -1,6 +1,7 @@
 """Signatures of licenses in text: keyword, then label, priority and pattern of each rule.
 
-A rule's pattern is tried only on texts that hold its keyword. In patterns a space stands for any
+A rule's pattern is tried only on texts that hold its keyword, a single word, since anything may
+stand between two. In patterns a space stands for any
 run of characters between two words, and matches begin and end with whole words. Of overlapping
 detections, the one with the higher priority stays: 90 for a license's own full notice, 80 for a
 grant that names a version, 70 for a name with a version, 60 for a name, 40 for a hint.
@@ -85,7 +86,6 @@ ipl-1.0         70 ibm public license(?: version)? 1 0
 cddl-1.0        70 common development and distribution license(?: version 1 0)?
 cddl-1.1        80 common development and distribution license version 1 1
 cpal-1.0        70 common public attribution license(?: version 1 0)?
-eupl-1.1        70 european union public licen[cs]e (?:v|version )?1 1
 eupl-1.2        70 european union public license (?:v|version )?1 2
 artistic-1.0    70 artistic license 1 0
 artistic-2.0    70 artistic license 2 0
@@ -193,7 +193,10 @@ cc-by-nc-nd-4.0 90 cc by nc nd 4 0
 cc-by-nc-nd     85 cc by nc nd
 cc0-1.0         70 cc0(?: 1 0(?: universal)?)?
 """,
-    "public domain": """
+    "european": """
+eupl-1.1        70 european union public licen[cs]e (?:v|version )?1 1
+""",
+    "domain": """
 public-domain   60 (?:released|dedicated|placed|put) (?:in|in to|to|into) the public domain
 public-domain   60 this (?:work|file|code|software|text) is in the public domain
 public-domain   60 dedicate any and all copyright interest in the software to the public domain
@@ -216,7 +219,7 @@ bsd             85 redistribution and use in source and binary forms with or wit
 bsd-source      60 redistributions of source code must retain the above copyright notice
 bsd-binary      60 redistributions in binary form must reproduce the above copyright notice
 """,
-    "rights reserved": """
+    "reserved": """
 all-rights      60 all rights reserved
 """,
 }

@@ -91,6 +91,9 @@ def test_license_rules():
     assert labels("Licensed under the Apache License, Version 2.0.") == ["apache", "apache-2.0"]
     assert labels("CC BY-NC-SA 4.0") == ["cc-by", "cc-by-nc-sa-4.0"]
     assert labels("// SPDX-License-Identifier: GPL-2.0-or-later") == ["gpl-2.0-or-later"]
+    assert labels("released into the public\ndomain, all rights\n * reserved") == ["all-rights", "public-domain"]
+    assert labels("European Union Public Licence v1.1") == ["eupl-1.1"]
+    assert all(keyword.isalnum() for keyword in licenses.rules_by_keyword())
     assert labels("summit licensed") == labels("") == []
 
 
