@@ -13,6 +13,9 @@ from ratingsmith.llm import decontamination, exact_dedup, near_dedup, packing, q
 from ratingsmith.llm.tables import documents, keep
 from ratingsmith.sources.tables import read_table
 
+#: Documents with this many hundredths of their shingles in common are near copies.
+NEAR_COPY = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     weights = quality.train(quality.training_rows(spark, docs, tables_dir))
@@ -25,7 +28,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return near_dedup.drop_near_duplicates(docs)
+    return near_dedup.drop_near_duplicates(docs, NEAR_COPY)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -31,14 +31,14 @@ from ratingsmith.llm.tables import documents, keep
 from ratingsmith.llm.words import NOT_SPACE, find_words, mix, runs, slices
 
 SHINGLE_WORDS = 5
-#: Links need at least this many hundredths of the joint set in common.
+#: Links need at least this many hundredths of the joint set in common, unless told otherwise.
 SIMILARITY = 85
-#: A pair at SIMILARITY shares no band with a chance of 4 in a million.
-BANDS, MINIMA_PER_BAND = 32, 7
+#: A pair with 80 hundredths in common shares no band with a chance of 1 in 2 million.
+BANDS, MINIMA_PER_BAND = 48, 6
 MINIMA = BANDS * MINIMA_PER_BAND
 #: Lowest bits kept of each minimum; the signature holds 32 minima in each 64-bit word.
 BITS = 2
-#: Estimates this far below SIMILARITY are 5 standard errors away from it.
+#: Estimates this far below a similarity of 80 hundredths or more are 5 standard errors away from it.
 MARGIN = 0.15
 #: Classes compared by one task at once.
 BLOCK = 1_000
@@ -123,7 +123,8 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     return keys.join(shared, "band").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def confirm_links(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray) -> Iterator[tuple[int, int]]:
+def confirm_links(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray,
+                  similarity: int = SIMILARITY) -> Iterator[tuple[int, int]]:
     """Links that connect all documents which are connected by any links, each one confirmed.
 
     Documents are taken from a queue, compared with all that no link has reached yet, and those
@@ -135,18 +136,18 @@ def confirm_links(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarra
         queue, left = [int(left[0])], left[1:]
         while queue and len(left):
             at = queue.pop()
-            possible = left[estimate(signatures[at], signatures[left]) >= SIMILARITY / 100 - MARGIN]
+            possible = left[estimate(signatures[at], signatures[left]) >= similarity / 100 - MARGIN]
             reached = []
             for other in possible:
                 common = len(np.intersect1d(sets[at], sets[other], assume_unique=True))
-                if 100 * common >= SIMILARITY * (len(sets[at]) + len(sets[other]) - common):
+                if 100 * common >= similarity * (len(sets[at]) + len(sets[other]) - common):
                     reached.append(int(other))
                     yield int(ids[at]), int(ids[other])
             queue += reached
             left = np.setdiff1d(left, reached, assume_unique=True)
 
 
-def links(docs: DataFrame, classes: DataFrame) -> DataFrame:
+def links(docs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """Confirmed links (a, b) between classes, enough to connect every group."""
     near = components(candidate_links(classes))
     sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
@@ -170,15 +171,15 @@ def links(docs: DataFrame, classes: DataFrame) -> DataFrame:
         ids = rows["doc_id"].to_numpy()
         found = []
         for members in pd.Series(rows["component"].to_numpy()).groupby(rows["component"].to_numpy()).indices.values():
-            found += confirm_links(ids[members], [sets[i] for i in members], signatures[members])
+            found += confirm_links(ids[members], [sets[i] for i in members], signatures[members], similarity)
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
     return texts.groupBy("task").applyInArrow(confirm, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for each row of `docs`."""
+def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """doc_id, n_shingles, component_id and kept for each row of `docs`; `similarity` is 80 or more."""
     prints = keep(fingerprints(docs), "fingerprints")
     sets = prints.select("doc_id", "n_shingles", "set_digest")
     full = sets.filter("n_shingles > 0")
@@ -186,16 +187,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = keep(add_group_facts(full, "set_digest", facts, frequent_keys(full, "set_digest", facts)), "classes")
     chosen = members.filter("doc_id = class_id").select("doc_id").distinct()
     classes = prints.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    groups = components(keep(links(docs, keep(classes, "class-fingerprints")), "links"))
+    groups = components(keep(links(docs, keep(classes, "class-fingerprints"), similarity), "links"))
     grouped = members.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
     alone = sets.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return grouped.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One whole row of each group of near duplicates, with the columns of `docs`."""
-    stays = near_duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("id")).distinct()
+    stays = near_duplicate_groups(docs, similarity).filter("kept").select(F.col("doc_id").alias("id")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
     first = Window.partitionBy("id").orderBy(F.xxhash64("row.text"))
     return (rows.join(stays, rows["id"].eqNullSafe(stays["id"]), "left_semi")
