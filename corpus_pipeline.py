@@ -2,7 +2,8 @@
 
 Each stage reads what the one before it wrote, and all but the last return the columns of
 `documents`: bad documents go, then exact copies, near copies and documents that hold benchmark
-items; what stays is tokenized and packed.
+items; what stays is tokenized and packed. Without quality labels for any of the documents there is
+nothing to tell bad ones by, and all go on to the next stage.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ NEAR_COPY = 80
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     weights = quality.train(quality.training_rows(spark, docs, tables_dir))
+    if not weights.any():
+        return docs
     scored = quality.score_quality(docs, weights, docs.columns)
     return scored.filter(scored["score"] >= quality.GOOD).select(*docs.columns)
 

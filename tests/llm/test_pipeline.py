@@ -10,3 +10,8 @@ def test_pipeline_keeps_columns_and_packs(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.filter("length > 1024 OR offset + length > 1024").count() == 0
     assert packed.count() > 0
+
+
+def test_all_documents_stay_without_labels(spark, sf0001):
+    docs = spark.createDataFrame([(-1, "one text"), (-2, "another"), (-3, None)], "doc_id long, text string")
+    assert corpus_pipeline.keep_good(spark, docs, sf0001).count() == 3
