@@ -188,7 +188,10 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archives every page, then tells from the archives what is stored of it."""
+    """Archives every page, then tells from the archives what is stored of it.
+
+    Stored payloads are measured as they are read back; of revisits only the headers tell.
+    """
     streams, target = fresh_path(spark, "warc-streams"), fresh_path(spark, "warc")
     records = write_streams(read_table(spark, tables_dir, "pages"), streams)
     found = read_archives(normalise(find_revisits(records), streams, target), target)
@@ -197,7 +200,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.regexp_extract(F.col("headers")[header], r"^<urn:page:(\d+)>$", 1).try_cast("long")
 
     full = F.regexp_extract(F.decode("http", "UTF-8"), r"\r\nContent-Length: (\d+)", 1).cast("long")
+    digest = F.substring_index(F.col("headers")["WARC-Payload-Digest"], ":", -1)
+    revisit = F.col("headers")["WARC-Type"] == "revisit"
     return found.select(
-        page("WARC-Record-ID").alias("page_id"), full.alias("payload_bytes"),
-        F.substring_index(F.col("headers")["WARC-Payload-Digest"], ":", -1).alias("payload_digest"),
+        page("WARC-Record-ID").alias("page_id"),
+        F.when(revisit, full).otherwise(F.length("payload").cast("long")).alias("payload_bytes"),
+        F.when(revisit, digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
         F.col("headers")["WARC-Type"].alias("record_type"), page("WARC-Refers-To").alias("refers_to"))

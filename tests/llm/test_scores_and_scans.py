@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from ratingsmith.llm import decontamination, licenses, quality, toxicity, warc
 from ratingsmith.session import fresh_path
@@ -119,3 +120,14 @@ def test_archives_round_trip(spark):
     assert [row.headers["WARC-Type"] for row in rows].count("revisit") == 1
     nothing = warc.write_streams(pages.limit(0), streams)
     assert warc.read_archives(warc.normalise(warc.find_revisits(nothing), streams, target), target).count() == 0
+
+
+def test_archived_pages_measure_what_is_stored(spark, sf0001, monkeypatch):
+    read = warc.read_archives
+    # Damage made up for this test: every payload lacks its first byte.
+    monkeypatch.setattr(warc, "read_archives", lambda *args: read(*args).withColumn("payload", F.expr("substring(payload, 2)")))
+    pages = {row.page_id: (row.html or "").encode()[1:] for row in spark.read.parquet(f"{sf0001}/pages.parquet").collect()}
+    stored = warc.archived_pages(spark, sf0001).filter("record_type = 'response'").collect()
+    assert stored
+    for row in stored:
+        assert (row.payload_bytes, row.payload_digest) == (len(pages[row.page_id]), hashlib.sha256(pages[row.page_id]).hexdigest())
