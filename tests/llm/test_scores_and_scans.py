@@ -46,6 +46,20 @@ def test_toxicity_learns_words_and_openings(spark, odd_docs):
     assert toxicity.score_toxicity(odd_docs, toxicity.train(docs.limit(0)), ["doc_id"]).count() == odd_docs.count()
 
 
+def test_toxicity_learns_pairs_of_ordinary_words(spark, monkeypatch):
+    rows = []
+    for i in range(600):  # invented texts; both classes have the same words, in another order
+        words = sentence(i, 40).split()
+        words[::8] = ["green bird" if i % 4 == 0 else "bird green"] * len(words[::8])
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scored = toxicity.score_toxicity(docs, toxicity.train(docs), ["doc_id"])
+    assert accuracy(scored) > 0.95
+    monkeypatch.setattr(toxicity, "FREQUENT", 100)  # most weights are joined instead of looked up
+    joined = {row.doc_id: row.score for row in toxicity.score_toxicity(docs, toxicity.train(docs), ["doc_id"]).collect()}
+    assert all(abs(joined[row.doc_id] - row.score) < 1e-3 for row in scored.collect())
+
+
 def test_decontamination_finds_whole_items_only(spark, odd_docs, no_docs):
     items = [(i, sentence(1000 + i, 30)) for i in range(50)] + [(90, None), (91, ""), (92, "tiny item")]
     leak, half = items[7][1], " ".join(items[8][1].split()[:15])
