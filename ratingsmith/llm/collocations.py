@@ -18,7 +18,7 @@ Other columns of the table are not read.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ UNKNOWN_LANGUAGE = "und"
 GROUP_SUFFIXES = 1_000_000
 #: Slices of text whose equal suffixes are added up before they leave the task.
 SLICES_TOGETHER = 16
+ROWS_AT_ONCE = 20_000
 #: The pairs that may be frequent are known by this many bits of their hash, 8 MB however many there are.
 PAIR_BITS = 26
 
@@ -100,19 +101,19 @@ def binary_hashes(names: list[bytes]) -> np.ndarray:
     return hash_spans(np.frombuffer(b"".join(names), np.uint8), end - [len(name) for name in names], end)
 
 
-def added_up(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def added_up(hashes: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(distinct hashes, where each stands first, total of its counts)."""
     distinct, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
     return distinct, first, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
-def by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[pa.Array, Pieces]]]:
-    """(languages, pieces) of SLICES_TOGETHER slices at a time."""
+def by_slices(batches: Iterator[pa.RecordBatch], reduce: Callable[[pa.Array, Pieces], tuple]) -> Iterator[list[tuple]]:
+    """What `reduce` keeps of the languages and pieces of each slice, for SLICES_TOGETHER slices at a time."""
     together = []
     for batch in batches:
         for row, texts in slices(batch.column("text")):
             languages = batch.column("lang").slice(row, len(texts))
-            together.append((languages, Pieces(texts, language_hashes(languages))))
+            together.append(reduce(languages, Pieces(texts, language_hashes(languages))))
             if len(together) == SLICES_TOGETHER:
                 yield together
                 together = []
@@ -124,8 +125,8 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
     """A bit for each value of PAIR_BITS bits: whether pairs with this hash may stand `least` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for together in by_slices(batches):
-            pairs, times = np.unique(np.concatenate([p.pairs[p.joined] for _, p in together]), return_counts=True)
+        for together in by_slices(batches, lambda _, pieces: pieces.pairs[pieces.joined]):
+            pairs, times = np.unique(np.concatenate(together), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(times)], ["pair", "n"])
 
     slot = F.col("pair").bitwiseAND(F.lit((1 << PAIR_BITS) - 1))
@@ -142,20 +143,22 @@ def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
 def suffix_counts(docs: DataFrame, may_be_frequent: np.ndarray) -> DataFrame:
     """lang, suffix (as a sort key) and how often it stands, added up within each task."""
 
+    def distinct(languages: pa.Array, pieces: Pieces) -> tuple:
+        found, as_keys = pieces.suffixes(may_be_frequent)
+        hashes, first, n = np.unique(found, return_index=True, return_counts=True)
+        text = np.searchsorted(pieces.words.offsets, pieces.start[first], side="right") - 1
+        return hashes, n, languages.take(pa.array(text)).cast(pa.string()), as_keys(first)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for together in by_slices(batches):
-            hashes, times, keys, names = [], [], [], []
-            for languages, pieces in together:
-                found, as_keys = pieces.suffixes(may_be_frequent)
-                distinct, first, n = np.unique(found, return_index=True, return_counts=True)
-                hashes.append(distinct), times.append(n), keys.append(as_keys(first))
-                text = np.searchsorted(pieces.words.offsets, pieces.start[first], side="right") - 1
-                names.append(languages.take(pa.array(text)))
+        for together in by_slices(batches, distinct):
+            hashes, times, languages, keys = zip(*together, strict=True)
             _, first, n = added_up(hashes, times)
-            rows = pa.table({"lang": pa.chunked_array(names), "suffix": pa.chunked_array(keys)}).take(pa.array(first))
-            rows = rows.append_column("n", pa.array(n)).cast(
-                pa.schema([("lang", pa.string()), ("suffix", pa.binary()), ("n", pa.int64())]))
-            yield from rows.to_batches(max_chunksize=50_000)
+            rows = pa.table({"lang": pa.chunked_array(languages), "suffix": pa.chunked_array(keys)})
+            for at in range(0, len(first), ROWS_AT_ONCE):
+                some = rows.take(pa.array(first[at : at + ROWS_AT_ONCE])).combine_chunks()
+                yield pa.RecordBatch.from_arrays(
+                    [some["lang"].chunk(0), some["suffix"].chunk(0).cast(pa.binary()), pa.array(n[at : at + ROWS_AT_ONCE])],
+                    ["lang", "suffix", "n"])
 
     return docs.mapInArrow(count, "lang string, suffix binary, n long")
 

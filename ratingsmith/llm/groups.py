@@ -31,3 +31,13 @@ def add_group_facts(rows: DataFrame, key: str, facts: dict[str, Column], frequen
     common = rows.join(F.broadcast(frequent), key)
     others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
     return common.unionByName(others.select("*", *[fact.over(group).alias(name) for name, fact in facts.items()]))
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, frequent: DataFrame) -> DataFrame:
+    """`rows` with the columns of `facts`, which has one row for a key at most, or nulls.
+
+    Rows of frequent keys get theirs from a broadcast, so no task receives them all.
+    """
+    keys = F.broadcast(frequent.select(key))
+    common = rows.join(keys, key, "left_semi").join(F.broadcast(facts.join(keys, key, "left_semi")), key, "left")
+    return common.unionByName(rows.join(keys, key, "left_anti").join(facts, key, "left"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingsmith.llm.groups import frequent_keys, join_facts
 from ratingsmith.llm.tables import keep
 from ratingsmith.session import materialize
 from ratingsmith.sources.tables import read_table
@@ -43,7 +44,7 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def apply_rules(pages: DataFrame, rules: DataFrame, frequent: DataFrame) -> DataFrame:
     """`pages` (host, path and others) with `rule` and `ruled`, the longest fitting rule and its verdict, or null.
 
     Rules (verdict, rule) are matched with each host's endings once, so pages only test those of their host.
@@ -58,7 +59,7 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
                .join(by_ending, "ending").groupBy("host")
                .agg(F.sort_array(F.collect_set(rule), asc=False).alias("rules")))
     fits = F.filter("rules", lambda r: F.startswith(F.col("path"), r["start"]))
-    return (pages.join(of_host, "host", "left").withColumn("fit", F.get(fits, F.lit(0)))
+    return (join_facts(pages, of_host, "host", frequent).withColumn("fit", F.get(fits, F.lit(0)))
             .select(*pages.columns, F.col("fit.rule").alias("rule"), F.col("fit.verdict").alias("ruled")))
 
 
@@ -95,7 +96,8 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """page_id, host, path, rule, verdict, and the trust and distrust of the host, for pages (page_id, url, html)."""
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    ruled = keep(apply_rules(urls, rules), "ruled-pages")
+    frequent = keep(frequent_keys(urls, "host", {"pages": F.count(F.lit(1))}), "frequent-hosts")
+    ruled = keep(apply_rules(urls, rules, frequent), "ruled-pages")
     most = F.count(F.lit(1)) / 2
     kind = (F.when(F.count_if(F.col("ruled") == "allow") > most, "trust")
             .when(F.count_if(F.col("ruled") == "block") > most, "distrust"))
@@ -104,7 +106,7 @@ def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
           for kind in ("trust", "distrust")])
     bad = (F.col("distrust") >= BAD) & (F.col("distrust") > F.col("trust"))
-    return ruled.join(reached, "host", "left").select(
+    return join_facts(ruled, reached, "host", frequent).select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(bad, "block"), F.lit("allow")).alias("verdict"), "trust", "distrust")
 
