@@ -7,7 +7,8 @@ learned with follow-the-regularised-leader updates, one document at a time, on a
 of labelled documents; every document is scored on its whole text.
 
 Null and empty texts get the score of the bias alone. Without labelled documents every score
-is 0.5. Labels that are null are not used.
+is 0.5. Labels that are null are not used. Repeated rows are scored, and learned from, each; an empty
+table gives no scores; other columns, also one called `score`, are left alone.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsmith.llm.scoring import score_texts, split_number
+from ratingsmith.llm.scoring import drawn_rows, score_batches, split_number
 from ratingsmith.llm.tables import documents
 from ratingsmith.llm.words import WORDS_AND_SIGNS, find_words, mix, slices
 from ratingsmith.sources.tables import read_table
@@ -79,8 +80,7 @@ def _weights(gradient: np.ndarray, squares: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame) -> np.ndarray:
     """Weights learned from `text` and `label` of a bounded number of rows, drawn by `doc_id`."""
     labelled = labelled.filter("label IS NOT NULL")
-    share = TRAINING_DOCUMENTS / max(1, labelled.select("label").count())
-    drawn = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    drawn = drawn_rows(labelled, TRAINING_DOCUMENTS)
 
     def fit(batches):
         batches = list(batches)
@@ -102,9 +102,9 @@ def score_quality(docs: DataFrame, weights: np.ndarray, keep: list[str]) -> Data
     def score(texts: pa.Array) -> np.ndarray:
         text, feature, value = ngram_features(texts)
         total = np.bincount(text, shared.value[feature] * value, len(texts)) + shared.value[-1]
-        return 1 / (1 + np.exp(-total))
+        return 1 / (1 + np.exp(-total))[None]
 
-    return score_texts(docs, score, keep)
+    return score_batches(docs, score, keep, ("score",))
 
 
 def training_rows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

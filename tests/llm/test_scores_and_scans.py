@@ -1,11 +1,14 @@
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from ratingsmith.llm import decontamination, licenses, quality, toxicity, warc
+from ratingsmith.llm.scoring import drawn_hashes
 from ratingsmith.session import fresh_path
 from tests.llm.conftest import sentence
 
@@ -44,6 +47,7 @@ def test_toxicity_learns_words_and_openings(spark, odd_docs):
     first, second = (row.score for row in toxicity.score_toxicity(unseen, model, ["doc_id"]).orderBy("doc_id").collect())
     assert first > second
     assert toxicity.score_toxicity(odd_docs, toxicity.train(docs.limit(0)), ["doc_id"]).count() == odd_docs.count()
+    assert toxicity.score_toxicity(docs.limit(0), model, ["doc_id"]).count() == 0
 
 
 def test_toxicity_learns_pairs_of_ordinary_words(spark, monkeypatch):
@@ -55,9 +59,68 @@ def test_toxicity_learns_pairs_of_ordinary_words(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
     scored = toxicity.score_toxicity(docs, toxicity.train(docs), ["doc_id"])
     assert accuracy(scored) > 0.95
-    monkeypatch.setattr(toxicity, "FREQUENT", 100)  # most weights are joined instead of looked up
-    joined = {row.doc_id: row.score for row in toxicity.score_toxicity(docs, toxicity.train(docs), ["doc_id"]).collect()}
-    assert all(abs(joined[row.doc_id] - row.score) < 1e-3 for row in scored.collect())
+    monkeypatch.setattr(toxicity, "LOOKED_UP", 100)  # the clearest weights stay
+    few = toxicity.train(docs)
+    assert 0 < len(few[0].keys) <= 100
+    assert accuracy(toxicity.score_toxicity(docs, few, ["doc_id"])) > 0.95
+
+
+def plain_log_ratio(labelled, text):
+    """The log ratio of a text's likelihoods by two Kneser-Ney models, for one word, calculated pair by pair."""
+    pairs = {c: Counter() for c in (0, 1)}
+    for words, label in labelled:
+        words = ["^", *words.split(), "^"]
+        pairs[label].update(zip(words, words[1:]))
+    before = {c: Counter(second for _, second in pairs[c]) for c in pairs}
+    either = Counter(second for _, second in pairs[0].keys() | pairs[1].keys())
+
+    def share(count, total, kinds, left):
+        return max(count - 0.75, 0) / (total - 0.75 * kinds) * (1 - left)
+
+    def by_opening(counts):
+        total = Counter()
+        for word, count in counts.items():
+            total[word[:4]] += count
+        return total
+
+    both = sum(map(len, pairs.values()))
+    spread = 0.75 * sum(len(by_opening(before[c])) for c in pairs) / both
+    left = 0.75 * sum(len(before[c]) for c in pairs) / both
+
+    def word_chance(word, c):
+        opened, all_opened = by_opening(before[c]), by_opening(either)
+        opening = share(opened[word[:4]], len(pairs[c]), len(opened), spread) + spread * all_opened[word[:4]] / sum(either.values())
+        if not either[word]:
+            return opening
+        return share(before[c][word], len(pairs[c]), len(before[c]), left) + left * opening * either[word] / all_opened[word[:4]]
+
+    def pair_chance(first, second, c):
+        after = {k: [n for (a, _), n in pairs[k].items() if a == first] for k in pairs}
+        if not (after[0] and after[1]) or (first, second) not in pairs[0].keys() | pairs[1].keys():
+            return word_chance(second, c)
+        rest = 0.75 * sum(map(len, after.values())) / sum(map(sum, after.values()))
+        return share(pairs[c][first, second], sum(after[c]), len(after[c]), rest) + rest * word_chance(second, c)
+
+    words = ["^", *text.split(), "^"]
+    known = [(a, b) for a, b in zip(words, words[1:]) if by_opening(either)[b[:4]]]
+    return sum(np.log(pair_chance(a, b, 1) / pair_chance(a, b, 0)) for a, b in known) / (len(words) - 1)
+
+
+def test_toxicity_weights_add_up_to_the_likelihood_ratio(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEAST_TIMES", 1)
+    chooser = random.Random(8)
+    pool = [*sentence(9, 25).split(), "carton", "cartoon", "cartography"]
+    labelled = [(" ".join(chooser.choices(pool, k=12)), int(i % 3 == 0)) for i in range(30)]  # invented texts
+    weights = toxicity.learn_weights(spark.createDataFrame(labelled, "text string, label int"))
+    texts = [*(text for text, _ in labelled[:9]), " ".join(chooser.choices(pool, k=20)), "cartel unheard carton"]
+    found = toxicity.evidence(pa.array(texts, pa.large_string()), weights)[0]
+    assert np.allclose(found, [plain_log_ratio(labelled, text) for text in texts], atol=1e-5)
+
+
+def test_labelled_documents_are_drawn_at_every_size():
+    assert drawn_hashes(8_000, 10) == (1 << 63) - 1
+    for count in (10**6, 5 * 10**10, 10**14):
+        assert drawn_hashes(8_000, count) / (1 << 63) == pytest.approx(8_000 / count)
 
 
 def test_decontamination_finds_whole_items_only(spark, odd_docs, no_docs):
