@@ -22,8 +22,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     weights = quality.train(quality.training_rows(spark, docs, tables_dir))
     if not weights.any():
         return docs
-    scored = quality.score_quality(docs, weights, docs.columns)
-    return scored.filter(scored["score"] >= quality.GOOD).select(*docs.columns)
+    # Columns go by place here, since a column of the documents may be called `score`, too.
+    places = [f"column_{place}" for place in range(len(docs.columns))]
+    scored = quality.score_quality(docs, weights, docs.columns).toDF(*places, "score")
+    return scored.filter(scored["score"] >= quality.GOOD).select(*places).toDF(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
