@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingsmith.operators.numbering import number_within_groups
 from ratingsmith.operators.selection import restrict
+from ratingsmith.session import materialize
 
 
 def rank_order() -> list[Column]:
@@ -23,9 +25,6 @@ def rank_order() -> list[Column]:
     ]
 STAT_COLUMNS = ["product_id", "title", "total_reviews", "avg_rating"]
 
-_GROUP_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
-
-
 def group_stats(clean: DataFrame) -> DataFrame:
     """Rating count and mean per (category, product_id, title); a null title is one group."""
     return clean.groupBy("category", "product_id", "title").agg(
@@ -37,13 +36,9 @@ def group_stats(clean: DataFrame) -> DataFrame:
 def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """The first `k` rows of each group in `order`, numbered 1.. in column `name`.
 
-    Spark only inserts its partial per-partition limit for k up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`, so the threshold is raised to k when
-    needed; without the partial limit a whole group would be sorted in one task.
+    For k up to `spark.sql.optimizer.windowGroupLimitThreshold` (1,000 by default) each map task
+    sends at most k rows of a group.
     """
-    spark = df.sparkSession
-    if int(spark.conf.get(_GROUP_LIMIT_CONF, "1000")) < k:
-        spark.conf.set(_GROUP_LIMIT_CONF, str(k))
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(k))
 
@@ -117,21 +112,35 @@ SAMPLE_ORDER = ["product_id", "title", "price", "user_id", "user_name", "helpful
                 "review_time", "review_summary", "review_text"]
 
 
-# Parts of a category that are each cut to a sample's size before the last step.
-SAMPLE_PARTS = 16
+def sample_cut_offs(clean: DataFrame, n: int) -> DataFrame:
+    """(category, last_product): the product, in id order, that holds each category's n-th row.
+
+    Null for a category with fewer rows. Products are numbered in range partitions; the first n
+    of a category hold at least n rows, so only their counts are summed up in one place.
+    """
+    counts = clean.groupBy("category", "product_id").agg(F.count(F.lit(1)).alias("rows"))
+    first = number_within_groups(counts, ["category"], [F.asc("product_id")], name="place", strategy="range").where(
+        F.col("place") <= F.lit(n))
+    so_far = first.withColumn("so_far", F.sum("rows").over(Window.partitionBy("category").orderBy("place")))
+    return so_far.groupBy("category").agg(F.min(F.when(F.col("so_far") >= n, F.col("product_id"))).alias("last_product"))
+
+
+def sample_candidates(clean: DataFrame, n: int) -> DataFrame:
+    """The rows of products up to each category's cut-off; the others are dropped where they are read."""
+    cut_offs = materialize(sample_cut_offs(clean, n))
+    return clean.join(F.broadcast(cut_offs), "category").where(
+        F.col("last_product").isNull() | (F.col("product_id") <= F.col("last_product"))).drop("last_product")
 
 
 def sample_reviews(clean: DataFrame, n: int = 10000) -> DataFrame:
     """Up to n clean rows per category: the first n in the order of all ten columns.
 
-    Each category is first cut to n rows in each of SAMPLE_PARTS parts, so the task that
-    orders the category's sample gets n * SAMPLE_PARTS rows at most, however many there are.
+    Little more than the sample is sorted. If the product at the cut-off is very large, its
+    category is sorted in range partitions.
     """
     order = [F.col(c).asc_nulls_last() for c in SAMPLE_ORDER]
-    parts = clean.withColumn("_part", F.pmod(F.xxhash64(*SAMPLE_ORDER), F.lit(SAMPLE_PARTS)))
-    first = top_k(parts, ["category", "_part"], order, n, name="_place")
-    return top_k(first, ["category"], order, n, name="position").select(
-        "category", "position", *SAMPLE_ORDER)
+    return number_within_groups(sample_candidates(clean, n), ["category"], order).where(
+        F.col("position") <= F.lit(n)).select("category", "position", *SAMPLE_ORDER)
 
 
 _CLEAN = """clean AS (SELECT category, product_id, title, price, user_id, user_name, helpfulness,

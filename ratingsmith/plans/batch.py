@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsmith.operators import cleaning, counts, directory, history, indexing, rankings, summaries
+from ratingsmith.operators import cleaning, counts, directory, history, indexing, rankings, related, summaries
 from ratingsmith.sources import catalog as catalog_source
 from ratingsmith.sources import tables
 
@@ -65,6 +65,11 @@ def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.similar_products(clean(spark, tables_dir))
 
 
+def co_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's ten closest others by reviewers in common."""
+    return related.co_reviewed_products(clean(spark, tables_dir))
+
+
 def sample_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.sample_reviews(clean(spark, tables_dir))
 

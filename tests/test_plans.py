@@ -12,7 +12,7 @@ from ratingsmith.plans import batch, catalog_check, ingest, requests
 JOBS = [
     batch.clean_reviews, batch.review_dates, batch.global_counts, batch.overall_counts, batch.approx_global_counts,
     batch.rating_distribution, batch.top_products, batch.popular_products, batch.similar_products,
-    batch.sample_reviews, batch.user_directory, batch.search_users, batch.user_summary, batch.product_summary,
+    batch.sample_reviews, batch.co_reviewed_products, batch.user_directory, batch.search_users, batch.user_summary, batch.product_summary,
     batch.user_history, batch.product_reviews, batch.rating_indexes, batch.index_ratings, batch.product_lookup,
     batch.user_lookup, catalog_check.category_catalog_check, requests.request_user_histories,
     requests.request_product_reviews, requests.request_similar_products, requests.request_user_searches,
