@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ratingsmith.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
 from ratingsmith.session import fresh_path
-from ratingsmith.sources import catalog as catalog_source
 from ratingsmith.sources import csv as csv_io
 from ratingsmith.sources import tables
 
@@ -42,10 +41,10 @@ def category_catalog_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_csv_roundtrip(spark: SparkSession, tables_dir: str, category: str | None = None,
                          path: str | None = None) -> DataFrame:
-    """Writes a category's stored rows as a dashboard CSV export and reads them back."""
-    catalog = tables.categories(spark, tables_dir)
-    name = category if category is not None else catalog_source.default_category(catalog)
-    rows = tables.reviews(spark, tables_dir).where(F.col("category") == F.lit(name)).select(*REVIEW_COLUMNS)
+    """Writes a category's stored rows (by default the first category's) as a dashboard CSV export and reads them back."""
+    reviews = tables.reviews(spark, tables_dir)
+    name = category if category is not None else reviews.agg(F.min("category")).first()[0]
+    rows = reviews.where(F.col("category") == F.lit(name)).select(*REVIEW_COLUMNS)
     target = path or fresh_path(spark, "csv_exports")
     csv_io.export_csv(rows, target)
     return csv_io.read_csv(spark, target, REVIEW_SCHEMA)

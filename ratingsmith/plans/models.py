@@ -173,7 +173,7 @@ def recommend_all_users(spark: SparkSession, tables_dir: str, output: str | None
     rec = build_recommender(_clean(spark, tables_dir))
     path = output or fresh_path(spark, "recommendations")
     labelled_recommendations(rec).write.mode("overwrite").partitionBy("category").parquet(path)
-    return spark.read.parquet(path).select("category", "user_id", "rank", "product_id", "title", "score")
+    return spark.read.schema(LABELLED_SCHEMA).parquet(path)
 
 
 def personal_or_popular(rec: Recommender | SavedRecommender | None, requests: DataFrame, key: list[str],
@@ -199,12 +199,11 @@ def recommend_with_fallback(spark: SparkSession, tables_dir: str, category: str
     """Personal recommendations for known reviewers of a category, the popular list otherwise.
 
     `ids` is a list of user ids, a one-column DataFrame of them, or None for every reviewer
-    of the category; `category` defaults to the dashboard picker's first category.
+    of the category; `category` defaults to the first one with clean reviews, in name order.
     """
-    catalog = tables.categories(spark, tables_dir)
-    name = category if category is not None else catalog_source.default_category(catalog)
-    catalog_source.resolve_category(catalog, name)
-    clean = _clean(spark, tables_dir).where(F.col("category") == F.lit(name))
+    clean = _clean(spark, tables_dir)
+    name = category if category is not None else clean.agg(F.min("category")).first()[0]
+    clean = clean.where(F.col("category") == F.lit(name))
     if ids is None:
         users = clean.select("user_id").distinct()
     elif isinstance(ids, DataFrame):

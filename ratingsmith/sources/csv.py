@@ -8,7 +8,7 @@ them to fixed types, so ids keep leading zeros and no type is inferred from valu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,14 +47,64 @@ def _typed(text: F.Column, dtype: T.DataType) -> F.Column:
     return text.try_cast(dtype)
 
 
+def folder_columns(spark: SparkSession, path: str) -> list[str]:
+    """Names of the columns that the folders under `path` give, as in `category=Tools`."""
+    return [name for name in spark.read.text(path).columns if name != "value"]
+
+
+def split_records(spark: SparkSession, path: str) -> DataFrame:
+    """(first, text) of each CSV record under `path`; `first` marks a file's first one, its header.
+
+    Folder names such as `category=007` become text columns.
+
+    A line begins a record if an even number of quotes stands before it in its file. Files are
+    split across tasks anywhere: each split counts its quotes, and a running sum over one small
+    row a split tells the others how it begins. Only records that hold line breaks are put
+    together from several rows.
+    """
+    folders = folder_columns(spark, path)
+    named = T.StructType([T.StructField(name, T.StringType()) for name in ["value", *folders]])
+    lines = spark.read.option("lineSep", "\n").schema(named).text(path).select(
+        "value", *folders, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("_quotes"))
+    in_split = Window.partitionBy("_path", "_block").orderBy("_id")
+    lines = lines.withColumn("_open", (F.sum("_quotes").over(in_split) - F.col("_quotes")) % 2)
+    # How many records begin in a split depends on whether it begins within quotes.
+    splits = lines.groupBy("_path", "_block").agg(
+        F.sum("_quotes").alias("_in_split"), F.count_if(F.col("_open") == 0).alias("_even"), F.count_if(F.col("_open") == 1).alias("_odd"))
+    in_file = Window.partitionBy("_path").orderBy("_block")
+    splits = splits.withColumn("_within", (F.sum("_in_split").over(in_file) - F.col("_in_split")) % 2).withColumn(
+        "_begun", F.when(F.col("_within") == 0, F.col("_even")).otherwise(F.col("_odd")))
+    splits = splits.select("_path", "_block", "_within", (F.sum("_begun").over(in_file) - F.col("_begun")).alias("_earlier"))
+    begins = (F.col("_open") + F.col("_within")) % 2 == 0
+    numbered = lines.join(splits, ["_path", "_block"]).withColumn("_begins", begins).withColumn(
+        "_record", F.col("_earlier") + F.count_if("_begins").over(in_split))
+    alone = F.col("_begins") & (F.col("_quotes") % 2 == 0)
+    parts = F.sort_array(F.collect_list(F.struct("_block", "_id", "value")))
+    joined = numbered.where(~alone).groupBy("_path", "_record", *folders).agg(
+        F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("text"))
+    return (numbered.where(alone).select("_record", *folders, F.col("value").alias("text")).unionByName(joined.drop("_path"))
+            .select(*folders, (F.col("_record") == 1).alias("first"), F.regexp_replace("text", "\r$", "").alias("text")))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_breaks: bool = True) -> DataFrame:
     """Reads headered CSV under `path`, binding `schema`'s columns by name.
 
-    Columns are read as text and cast by name; a column missing from the header is null.
-    Files whose fields may hold line breaks are read by one task each; with `line_breaks` off,
-    large files are split across tasks.
+    Columns are read as text and cast by name; a column missing from the header is null. Large
+    files are split across tasks, also where fields hold line breaks; turn `line_breaks` off for
+    files without any, which saves a pass. Fields that hold quotes must be quoted themselves.
     """
-    raw = spark.read.options(**CSV_OPTIONS).option("multiLine", str(line_breaks).lower()).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(line_breaks).lower())
+    columns = reader.csv(path).columns
+    raw = reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in columns])).csv(path)
+    if line_breaks and columns:
+        folders = folder_columns(spark, path)
+        fields = columns[: len(columns) - len(folders)]
+        options = {**CSV_OPTIONS, "header": "false", "multiLine": "true", "maxCharsPerColumn": "-1"}
+        parsed = F.from_csv("text", ", ".join(f"_{place} string" for place in range(len(fields))), options)
+        raw = (split_records(spark, path).where(~F.col("first") & (F.col("text") != ""))
+               .select(parsed.alias("_row"), *folders).select("_row.*", *folders).toDF(*columns))
     present = set(raw.columns)
     cols = []
     for field in schema.fields:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ratingsmith.schema import TABLE_SCHEMAS
 
@@ -17,13 +18,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+def read_written(spark: SparkSession, path: str, text: tuple[str, ...] = ("category",)) -> DataFrame | None:
     """The Parquet rows a job has written under `path` so far, or None before its first rows.
 
-    Only a missing or empty folder counts as unwritten; damaged files are errors.
+    Only a missing or empty folder counts as unwritten; damaged files are errors. Columns in
+    `text` stay text when they are folder names that look like numbers.
     """
     try:
-        return spark.read.parquet(path)
+        found = spark.read.parquet(path).schema
+        fields = [T.StructField(f.name, T.StringType()) if f.name in text else f for f in found.fields]
+        return spark.read.schema(T.StructType(fields)).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}:
             return None

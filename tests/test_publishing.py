@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingsmith.operators import cleaning
 from ratingsmith.plans import batch, ingest, publish
+from ratingsmith.schema import STORED_REVIEW_SCHEMA
 from ratingsmith.sources import tables
 from ratingsmith.streaming import dump_stream
 from tests.compare import assert_same, duck
@@ -12,10 +13,11 @@ from tests.compare import assert_same, duck
 
 @pytest.mark.parametrize("job,sql", [
     (publish.publish_converted_dumps, publish.PUBLISHED_DUMPS_SQL),
+    (publish.merge_new_reviews, publish.MERGED_REVIEWS_SQL),
     (ingest.repeated_dump_files, ingest.REPEATED_DUMP_FILES_SQL),
     (batch.duplicate_review_report, cleaning.REPEATED_REVIEWS_SQL),
     (dump_stream.dump_ingest_stream, ingest.DUMP_TO_REVIEW_TABLE_SQL),
-], ids=["publish", "repeated-files", "repeated-reviews", "ingest"])
+], ids=["publish", "merge", "repeated-files", "repeated-reviews", "ingest"])
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
@@ -48,3 +50,47 @@ def test_manifest_ingest_converts_each_delivery_once(spark, sf0001, tmp_path):
     rows = run()
     assert 0 < part < rows.count()
     assert_same(rows, duck(sf0001), ingest.DUMP_TO_REVIEW_TABLE_SQL)
+
+
+STORED = "category string, product_id string, review_time long"
+
+
+def stored(spark, rows):
+    """Made-up stored rows of (category, product, time); the other columns are null."""
+    table = spark.createDataFrame(rows, STORED)
+    return table.select(*[F.col(f.name) if f.name in table.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                          for f in STORED_REVIEW_SCHEMA])
+
+
+def published(spark, root):
+    return sorted((r.category, r.product_id, r.review_time) for r in publish.read_published(spark, root).collect())
+
+
+def test_failed_run_leaves_old_tables_readable(spark, tmp_path):
+    root = str(tmp_path)
+    assert publish.read_published(spark, root) is None
+    publish.publish_tables(stored(spark, [("007", "P1", 1), ("a/b", "P2", 2), ("other", "P3", 3)]), ["007", "a/b", "none"], root)
+    before = published(spark, root)
+    assert before == [("007", "P1", 1), ("a/b", "P2", 2)]
+    # Fails after its first rows are written.
+    broken = stored(spark, [("007", "P1", i) for i in range(2000)]).withColumn(
+        "review_time", F.when(F.col("review_time") < 1999, F.col("review_time")).otherwise(F.raise_error(F.lit("broken")).cast("long")))
+    with pytest.raises(Exception, match="broken"):
+        publish.publish_tables(broken, ["007", "a/b"], root)
+    assert published(spark, root) == before
+    publish.publish_tables(stored(spark, [("007", "P9", 9)]), ["007"], root)
+    assert published(spark, root) == [("007", "P9", 9), ("a/b", "P2", 2)]
+
+
+def test_merging_in_parts_gives_the_same_rows(spark, sf0001, tmp_path):
+    whole = publish.merge_new_reviews(spark, sf0001, f"{tmp_path}/merged")
+    count = whole.count()
+    again = publish.merge_new_reviews(spark, sf0001, f"{tmp_path}/merged")
+    assert again.count() == count and again.exceptAll(whole).count() == 0
+
+
+def test_same_review_if_all_columns_are_equal(spark):
+    rows = stored(spark, [("c", "P1", 1), ("c", "P1", 1), ("c", None, 1), (None, "P1", 1)])
+    kinds = rows.withColumn("rating", F.lit(float("nan"))).unionByName(rows.withColumn("rating", F.lit(-0.0))).unionByName(
+        rows.withColumn("rating", F.lit(0.0)))
+    assert publish.merge_reviews(kinds.limit(0), kinds).count() == 4
