@@ -36,6 +36,7 @@ from ratingsmith.sources.tables import read_table
 #: A new archive begins once one holds this many bytes of payload.
 ARCHIVE_BYTES = 128 << 20
 #: Shorter payloads are stored again instead of revisited.
+PARTITIONS_PER_ARCHIVE = 4
 LEAST_REVISIT_BYTES = 100
 #: Payload bytes that one batch of read records holds, about.
 READ_BYTES = 4 << 20
@@ -153,7 +154,10 @@ def normalise(records: DataFrame, folder: str, target: str) -> DataFrame:
                 offset, place = offset + len(member), place + 1
         return pa.table({"archive": [f"{name}.warc.gz"], "index": [f"{name}.index.jsonl"]})
 
-    return keep(records.select("archive", "place", "original").groupBy("archive").applyInArrow(
+    # An explicit number of partitions, since record numbers are so small that Spark would put all archives into one.
+    archives = records.select("archive").distinct().count()
+    dealt = records.select("archive", "place", "original").repartition(max(1, PARTITIONS_PER_ARCHIVE * archives), "archive")
+    return keep(dealt.groupBy("archive").applyInArrow(
         rewrite, "archive string, index string"), "archives")
 
 
