@@ -35,7 +35,7 @@ UNKNOWN_LANGUAGE = "und"
 #: Suffixes in a group, about.
 GROUP_SUFFIXES = 1_000_000
 #: Slices of text whose equal suffixes are added up before they leave the task.
-SLICES_TOGETHER = 16
+SLICES_TOGETHER = 8
 ROWS_AT_ONCE = 20_000
 #: The pairs that may be frequent are known by this many bits of their hash, 8 MB however many there are.
 PAIR_BITS = 26
