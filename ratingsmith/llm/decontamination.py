@@ -15,6 +15,7 @@ or a text are found separately.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsmith.llm.tables import documents
+from ratingsmith.llm.tables import documents, keep
 from ratingsmith.llm.words import ALPHANUMERIC, Words, find_words, runs, slices
 from ratingsmith.sources.tables import read_table
 
@@ -100,10 +101,14 @@ class ItemIndex:
         # From here on an item is retrieved at a score of 1.
         self.score /= self.least[self.item]
         self.first = np.searchsorted(self.term, np.arange(len(self.words) + 1))
-        self.highest = np.zeros((len(self.words), self.blocks), np.float32)
-        np.maximum.at(self.highest, (self.term, self.item // BLOCK_ITEMS), self.score)
+        # Each word's highest score in each block that holds it, in the order of words and blocks.
+        holding = self.term * self.blocks + self.item // BLOCK_ITEMS
+        begins = np.flatnonzero(np.append(True, holding[1:] != holding[:-1])) if len(holding) else np.zeros(0, int)
+        self.highest = np.maximum.reduceat(self.score, begins) if len(begins) else np.zeros(0)
+        self.block = holding[begins] % max(self.blocks, 1)
+        self.first_block = np.searchsorted(holding[begins], np.arange(len(self.words) + 1) * self.blocks)
         # The commonest words by their highest scores, while they cannot reach 1 together.
-        top = self.highest.max(axis=1, initial=0)
+        top = np.maximum.reduceat(self.highest, self.first_block[:-1]) if len(begins) else np.zeros(0)
         order = np.argsort(top)
         total = np.cumsum(top[order])
         idle = total < IDLE
@@ -111,6 +116,12 @@ class ItemIndex:
         self.needed[order[idle]] = False
         self.idle_score = float(total[idle].max(initial=0))
 
+    @staticmethod
+    def entries(first: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(entries of all terms, one after another, number of each term's), where a term's begin at `first`."""
+        times = first[terms + 1] - first[terms]
+        return np.arange(times.sum()) + np.repeat(first[terms + 1] - np.cumsum(times), times), times
+
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question overlap, answer overlap) of the items in one slice."""
         if not len(self.words):
@@ -122,12 +133,12 @@ class ItemIndex:
         text = words.text[known]
         needed = self.needed[term[known]]
         pairs = np.unique(text[needed] * len(self.words) + term[known][needed])
-        reach = np.full((len(texts), self.blocks), self.idle_score, np.float32)
-        np.add.at(reach, pairs // len(self.words), self.highest[pairs % len(self.words)])
+        listed, times = self.entries(self.first_block, pairs % len(self.words))
+        cell = np.repeat(pairs // len(self.words), times) * self.blocks + self.block[listed]
+        reach = np.bincount(cell, self.highest[listed], len(texts) * self.blocks).reshape(-1, self.blocks) + self.idle_score
         for at in np.flatnonzero(reach.max(axis=1) >= 1):
             terms = np.unique(term[known[slice(*np.searchsorted(text, [at, at + 1]))]])
-            holders = self.first[terms + 1] - self.first[terms]
-            listed = np.arange(holders.sum()) + np.repeat(self.first[terms + 1] - np.cumsum(holders), holders)
+            listed, _ = self.entries(self.first, terms)
             listed = listed[reach[at][self.item[listed] // BLOCK_ITEMS] >= 1]
             scores = np.bincount(self.item[listed], self.score[listed], self.items)
             own = words.hash[bounds[at] : bounds[at + 1]]
@@ -158,12 +169,20 @@ def find_test_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     schema = f"{kinds}, score double, question_overlap double, answer_overlap double"
     items = items.filter("length(trim(text)) > 0").select("item_id", "text")
     parts = max(1, -(-items.count() // (INDEX_ITEMS // 2)))
-    found = None
+
+    def build(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        index = ItemIndex(rows["text"].to_pylist()), rows["item_id"].to_pylist()
+        return pa.table({"part": rows["part"][:1], "index": pa.array([pickle.dumps(index)], pa.binary())})
+
+    # Indexes are built in tasks; one at a time comes to the driver, to be sent out.
+    built = keep(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))).repartition(parts, "part")
+                 .groupBy("part").applyInArrow(build, "part long, index binary"), "item-indexes")
+    found = spark.createDataFrame([], schema)
     for part in range(parts):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        index = spark.sparkContext.broadcast((ItemIndex([row.text for row in rows]), [row.item_id for row in rows]))
-        matches = docs.select("doc_id", "text").mapInArrow(_finder(index), schema)
-        found = matches if found is None else found.unionByName(matches)
+        for row in built.filter(F.col("part") == part).collect():
+            matches = docs.select("doc_id", "text").mapInArrow(_finder(spark.sparkContext.broadcast(pickle.loads(row["index"]))), schema)
+            found = found.unionByName(matches)
     return found
 
 

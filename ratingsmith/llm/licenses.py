@@ -8,6 +8,7 @@ strongest detection as a share of 100, and 0 without any. Null texts count as em
 
 from __future__ import annotations
 
+import bisect
 import functools
 import re
 from collections.abc import Iterator
@@ -76,9 +77,17 @@ def detect(text: bytes) -> list[Detection]:
                 found += [Detection(*match.span(), label, priority, phrase) for match in pattern.finditer(text)]
     found.sort(key=lambda d: (-d.priority, d.start - d.end, d.start, d.label))
     kept: list[Detection] = []
+    # The widest stretches kept so far; both their starts and their ends ascend.
+    starts: list[int] = []
+    ends: list[int] = []
     for one in found:
-        if one.phrase or not any(k.start <= one.start and one.end <= k.end for k in kept if not k.phrase):
-            kept.append(one)
+        at = bisect.bisect_right(starts, one.start)
+        if not one.phrase:
+            if at and ends[at - 1] >= one.end:
+                continue
+            first, last = bisect.bisect_left(starts, one.start), bisect.bisect_right(ends, one.end)
+            starts[first:last], ends[first:last] = [one.start], [one.end]
+        kept.append(one)
     return kept
 
 

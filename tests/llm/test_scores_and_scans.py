@@ -1,5 +1,6 @@
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -147,6 +148,20 @@ def test_index_agrees_with_plain_scores():
     assert {(i, i) for i in range(40)} <= found
 
 
+def test_index_keeps_only_filled_blocks():
+    items = [sentence(i, 30) for i in range(400)]  # hardly any word stands in two items
+    index = decontamination.ItemIndex(items)
+    assert len(index.highest) == len(index.block) <= len(index.item)
+    for term in range(0, len(index.words), 97):
+        entries = slice(index.first_block[term], index.first_block[term + 1])
+        own = index.term == term
+        wanted = {}
+        for item, score in zip(index.item[own], index.score[own]):
+            block = item // decontamination.BLOCK_ITEMS
+            wanted[block] = max(score, wanted.get(block, 0))
+        assert dict(zip(index.block[entries], index.highest[entries])) == wanted
+
+
 def test_retrieval_accepts_all_that_the_overlap_accepts():
     common = sentence(5, 12).split()
     chooser = random.Random(4)
@@ -175,6 +190,32 @@ def test_license_rules():
     assert labels("summit licensed") == labels("") == []
 
 
+def kept_by_comparing_all(text):
+    """Detections of a text, each compared with all that were kept before it."""
+    found = [licenses.Detection(*match.span(), label, priority, phrase) for keyword, rules in licenses.rules_by_keyword().items()
+             if keyword in text for label, priority, pattern, phrase in rules for match in pattern.finditer(text)]
+    kept = []
+    for one in sorted(found, key=lambda d: (-d.priority, d.start - d.end, d.start, d.label)):
+        if one.phrase or not any(k.start <= one.start and one.end <= k.end for k in kept if not k.phrase):
+            kept.append(one)
+    return kept
+
+
+def test_license_detections_within_others_are_dropped():
+    chooser = random.Random(2)
+    parts = ["licensed under the apache license, version 2.0", "mit license", "gnu general public license version 3", "cc by-nc-sa 4.0",
+             "all rights reserved", "spdx-license-identifier: mit", "apache license", "public domain", "permission is hereby granted"]
+    for _ in range(40):
+        text = " ".join(chooser.choice(parts) for _ in range(60)).encode()
+        assert licenses.detect(text) == kept_by_comparing_all(text)
+
+
+def test_many_mentions_in_one_text_take_seconds():
+    begun = time.monotonic()
+    assert len(licenses.detect(b"the mit license, " * 100_000)) >= 100_000
+    assert time.monotonic() - begun < 20
+
+
 def test_license_scan_of_odd_rows(odd_docs, no_docs):
     rows = {row.doc_id: row for row in licenses.scan_licenses(odd_docs).collect()}
     assert (rows[3].n_words, rows[3].detections, rows[3].score) == (0, [], 0)
@@ -195,6 +236,8 @@ def test_archives_round_trip(spark):
     assert bytes(found["<urn:page:6>"].payload) == b"a\r\n\r\nb" * 50
     assert found["<urn:page:1>"].headers["WARC-Payload-Digest"].endswith(hashlib.sha256(long.encode()).hexdigest())
     assert [row.headers["WARC-Type"] for row in rows].count("revisit") == 1
+    again = warc.find_revisits(warc.write_streams(pages.union(pages), streams))  # every page id twice
+    assert warc.read_archives(warc.normalise(again, streams, target), target).count() == 12
     nothing = warc.write_streams(pages.limit(0), streams)
     assert warc.read_archives(warc.normalise(warc.find_revisits(nothing), streams, target), target).count() == 0
 
