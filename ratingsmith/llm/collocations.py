@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratingsmith.llm.groups import hash_bits, may_hold
 from ratingsmith.llm.tables import documents, keep
 from ratingsmith.llm.words import Words, find_words, hash_spans, mix, slices
 
@@ -37,8 +38,6 @@ GROUP_SUFFIXES = 1_000_000
 #: Slices of text whose equal suffixes are added up before they leave the task.
 SLICES_TOGETHER = 8
 ROWS_AT_ONCE = 20_000
-#: The pairs that may be frequent are known by this many bits of their hash, 8 MB however many there are.
-PAIR_BITS = 26
 
 #: 1 for the characters of words, 2 for those that end a piece, 0 for blanks and tabs.
 PIECES = np.ones(256, dtype=np.uint8)
@@ -76,8 +75,7 @@ class Pieces:
 
     def suffixes(self, may_be_frequent: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], pa.Array]]:
         """A hash of the suffix that begins at each word, and a function that gives chosen ones as sort keys."""
-        slot = (self.pairs & np.uint64((1 << PAIR_BITS) - 1)).astype(np.int64)
-        goes_on = self.joined & (may_be_frequent[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+        goes_on = self.joined & may_hold(may_be_frequent, self.pairs)
         length, further = np.ones(len(self.start), np.int64), np.ones(len(self.start), bool)
         for step in range(LONGEST - 1):
             further &= np.concatenate([goes_on[step:], np.zeros(min(step + 1, len(further)), bool)])
@@ -122,22 +120,15 @@ def by_slices(batches: Iterator[pa.RecordBatch], reduce: Callable[[pa.Array, Pie
 
 
 def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bit for each value of PAIR_BITS bits: whether pairs with this hash may stand `least` times."""
+    """The hashes of pairs that stand `least` times, as bits; see `hash_bits`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for together in by_slices(batches, lambda _, pieces: pieces.pairs[pieces.joined]):
             pairs, times = np.unique(np.concatenate(together), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(times)], ["pair", "n"])
 
-    slot = F.col("pair").bitwiseAND(F.lit((1 << PAIR_BITS) - 1))
-    found = (docs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .filter(F.col("n") >= least).select(slot.alias("slot"))
-             .groupBy(F.shiftright("slot", 15).alias("part"))
-             .agg(F.bitmap_construct_agg(F.col("slot") % (1 << 15)).alias("bits")))
-    bits = np.zeros((1 << PAIR_BITS) // 8, np.uint8)
-    for part, some in found.collect():  # one row for each 4 kB of the bits at most
-        bits[part << 12 : part + 1 << 12] = np.frombuffer(some, np.uint8)
-    return bits
+    found = docs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return hash_bits(found.filter(F.col("n") >= least), F.col("pair"))
 
 
 def suffix_counts(docs: DataFrame, may_be_frequent: np.ndarray) -> DataFrame:
