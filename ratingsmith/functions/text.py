@@ -39,3 +39,23 @@ def regex_is_valid(regex: Column) -> Column:
     compiled = F.call_function("try_reflect", F.lit("java.util.regex.Pattern"),
                                F.lit("compile"), regex)
     return regex.isNotNull() & compiled.isNotNull()
+
+
+#: ASCII capitals, and the other characters that a search ignoring case takes for an ASCII letter.
+_FOLDED = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ\u0130\u0131\u017f\u212a", "abcdefghijklmnopqrstuvwxyziisk")
+
+
+def trigrams(text: Column) -> Column:
+    """The distinct runs of three ASCII letters or digits in `text`, ignoring case."""
+    return F.array_distinct(F.regexp_extract_all(F.translate(text, *_FOLDED), F.lit("(?=([a-z0-9]{3}))"), F.lit(1)))
+
+
+def required_trigrams(pattern: Column) -> Column:
+    """Trigrams that every text matching the regular expression `pattern` holds; possibly none.
+
+    Patterns with groups, classes, alternatives, counts or escapes promise nothing here. In others,
+    a character before `*` or `?` may be missing, and all plain runs between them must be there.
+    """
+    promises_nothing = pattern.rlike(r"[|()\[\]{}\\]")
+    return F.when(promises_nothing, F.array().cast("array<string>")).otherwise(
+        trigrams(F.regexp_replace(pattern, "(?s).[*?]", "\n")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsmith.operators import cleaning, counts, directory, history, indexing, rankings, related, summaries
+from ratingsmith.operators import cleaning, counts, directory, history, indexing, rankings, related, summaries, trends
 from ratingsmith.sources import catalog as catalog_source
 from ratingsmith.sources import tables
 
@@ -70,6 +70,11 @@ def co_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related.co_reviewed_products(clean(spark, tables_dir))
 
 
+def monthly_review_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's reviews, mean rating, reviewers and new reviewers by month."""
+    return trends.monthly_trends(clean(spark, tables_dir))
+
+
 def sample_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rankings.sample_reviews(clean(spark, tables_dir))
 

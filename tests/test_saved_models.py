@@ -1,9 +1,12 @@
 """Serving from saved recommenders, serving without any, and errors on held-out ratings."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from ratingsmith.plans import batch, models
+from ratingsmith.plans import batch, catalog_check, ingest, models
+from ratingsmith.schema import STORED_REVIEW_SCHEMA
 from ratingsmith.sources import tables
+from ratingsmith.sources.csv import read_csv
 
 
 def test_saved_models_serve_known_reviewers_without_training(spark, sf0001, tmp_path, monkeypatch):
@@ -26,6 +29,37 @@ def test_saved_models_serve_known_reviewers_without_training(spark, sf0001, tmp_
         assert (row["source"] == "als") == (asked[row["request_id"]] in known)
 
 
+@pytest.fixture
+def numbered_category(spark, tmp_path):
+    """A folder with reviews alone, made up for the test, of a category whose name looks like a number."""
+    rows = [("007", f"P{(u * k) % 9}", f"t{(u * k) % 9}", None, f"U{u}", "n", None, 1.0 + (u + k) % 5, 1_200_000_000 + k, None, None)
+            for u in range(12) for k in range(1, 6)]
+    spark.createDataFrame(rows, STORED_REVIEW_SCHEMA).write.parquet(f"{tmp_path}/tables/reviews.parquet")
+    return f"{tmp_path}/tables"
+
+
+def test_categories_that_look_like_numbers_stay_text(spark, numbered_category, tmp_path):
+    rec = models.build_recommender(batch.clean(spark, numbered_category))
+    store = f"{tmp_path}/store"
+    models.save_recommender(rec, store)
+    assert models.saved_fingerprints(spark, store) == models.fingerprints(rec.clean)
+    assert set(models.load_recommender(spark, store).models) == {"007"}
+    lists = models.recommend_all_users(spark, numbered_category)
+    assert {row[0] for row in lists.select("category").distinct().collect()} == {"007"}
+    tables_root = f"{tmp_path}/stored"
+    for fmt in ("parquet", "csv"):
+        ingest.write_review_tables(tables.reviews(spark, numbered_category), f"{tables_root}/{fmt}", fmt)
+        assert {r.category for r in ingest.read_review_tables(spark, f"{tables_root}/{fmt}", fmt).collect()} == {"007"}
+    split = read_csv(spark, f"{tables_root}/csv", STORED_REVIEW_SCHEMA)
+    assert split.exceptAll(tables.reviews(spark, numbered_category)).count() == 0 and split.count() == 60
+
+
+def test_fallback_lists_and_exports_need_reviews_alone(spark, numbered_category):
+    rows = models.recommend_with_fallback(spark, numbered_category, ids=["U1", "nobody"]).collect()
+    assert {(row.user_id, row.source) for row in rows} == {("U1", "als"), ("nobody", "popular")}
+    assert catalog_check.export_csv_roundtrip(spark, numbered_category).count() == 60
+
+
 def test_everyone_gets_the_popular_list_without_a_model(spark, sf0001):
     clean = batch.clean(spark, sf0001)
     asks = clean.select("category", "user_id").distinct()
