@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsmith.functions import round_half_even
+from ratingsmith.operators.scoring import best_products
 from ratingsmith.session import materialize, shuffle_partitions
 
 ALS_PARAMS = {
@@ -104,15 +105,16 @@ def recommendation_lists(models: dict[str, ALSModel], users: DataFrame | None =
     """(category, user_index, recommendations) with each user's top k by predicted rating.
 
     `users` (category, user_index) restricts scoring to those users; by default every user
-    of every model is scored. MLlib scores in blocks and keeps a bounded top k per user.
+    of every model is scored. See `scoring` for how most pairs are passed over.
     """
-    def build(name, model):
-        if users is None:
-            return model.recommendForAllUsers(k)
-        subset = users.where(F.col("category") == F.lit(name)).select("user_index").distinct()
-        return model.recommendForUserSubset(subset, k)
-    out = _per_category(models, build)
-    return None if out is None else out.select("category", "user_index", "recommendations")
+    every = factors(models)
+    if every is None:
+        return None
+    sides = {side: every.where(F.col("side") == F.lit(side)).select("category", F.col("index").alias(f"{side}_index"), "features")
+             for side in ("user", "product")}
+    if users is not None:
+        sides["user"] = sides["user"].join(users, ["category", "user_index"], "left_semi")
+    return best_products(sides["user"], sides["product"], k)
 
 
 def flatten(lists: DataFrame) -> DataFrame:
