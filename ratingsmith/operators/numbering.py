@@ -26,22 +26,26 @@ from ratingsmith.session import materialize, shuffle_partitions
 # on average, and more than HOT_FLOOR_ROWS rows (one task sorts fewer rows without trouble).
 HOT_SHARE_OF_PARTITION = 0.25
 HOT_FLOOR_ROWS = 250_000
+# Groups that the search for hot ones keeps count of, for each that can be hot; more make the counts
+# more exact. Spark tracks up to a million.
+TRACKED_PER_HOT_GROUP = 100
+MOST_TRACKED = 1_000_000
 
 
-def _hot_groups(df: DataFrame, group_cols: list[str], min_rows: int | None) -> list[tuple]:
-    """Keys of the groups above the hot threshold.
+def _hot_groups(df: DataFrame, group: Column, min_rows: int | None) -> list[int]:
+    """Hashes of the groups above the hot threshold, from one pass over the group columns.
 
-    The total is counted first, so only groups above a share of it are collected: at most
-    shuffle partitions / HOT_SHARE_OF_PARTITION of them, whatever the data size.
+    Rows are counted and frequent groups found together, in a sketch of fixed size, so no group's
+    count is shuffled. At most shuffle partitions / HOT_SHARE_OF_PARTITION groups can be hot. A group
+    close to the threshold may fall on either side of it; both paths number alike.
     """
+    most = int(shuffle_partitions(df.sparkSession) / HOT_SHARE_OF_PARTITION)
+    tracked = min(MOST_TRACKED, most * TRACKED_PER_HOT_GROUP)
+    total, frequent = df.select(group.alias("g")).agg(
+        F.count(F.lit(1)), F.expr(f"approx_top_k(g, {min(most, tracked)}, {tracked})")).first()
     if min_rows is None:
-        total = df.count()
-        if total <= HOT_FLOOR_ROWS:
-            return []
-        share = int(total * HOT_SHARE_OF_PARTITION / shuffle_partitions(df.sparkSession))
-        min_rows = max(HOT_FLOOR_ROWS, share)
-    large = df.groupBy(*group_cols).count().where(F.col("count") > F.lit(min_rows))
-    return [tuple(r) for r in large.select(*group_cols).collect()]
+        min_rows = max(HOT_FLOOR_ROWS, total // most)
+    return [item["item"] for item in frequent if item["count"] > min_rows]
 
 
 def _range_numbered(df: DataFrame, group_cols: list[str], order: list[Column], name: str) -> DataFrame:
@@ -72,20 +76,16 @@ def number_within_groups(df: DataFrame, group_cols: list[str], order: list[Colum
     Rows tied on every order key get distinct, arbitrary positions. `hot_rows` overrides the
     size above which a group takes the range-partitioned path. `strategy="range"` sends every
     group down that path, for tables whose few groups are all large (such as one group per
-    category holding all its ids), which saves the two small jobs that find hot groups.
+    category holding all its ids), which saves the pass that finds hot groups.
     """
     if strategy == "range":
         return _range_numbered(df, group_cols, order, name)
-    hot = _hot_groups(df, group_cols, hot_rows)
+    # Whether each column is null is hashed too, since the hash itself skips nulls.
+    group = F.xxhash64(*group_cols, *[F.col(c).isNull() for c in group_cols])
+    hot = _hot_groups(df, group, hot_rows)
     w = Window.partitionBy(*group_cols).orderBy(*order)
     if not hot:
         return df.withColumn(name, F.row_number().over(w))
-    spark = df.sparkSession
-    hot_df = F.broadcast(spark.createDataFrame(hot, df.select(*group_cols).schema))
-    on = [df[c].eqNullSafe(hot_df[c]) for c in group_cols]
-    cond = on[0]
-    for extra in on[1:]:
-        cond = cond & extra
-    ordinary = df.join(hot_df, cond, "left_anti").withColumn(name, F.row_number().over(w))
-    heavy = _range_numbered(df.join(hot_df, cond, "left_semi"), group_cols, order, name)
-    return ordinary.unionByName(heavy)
+    is_hot = group.isin(hot)
+    ordinary = df.where(~is_hot).withColumn(name, F.row_number().over(w))
+    return ordinary.unionByName(_range_numbered(df.where(is_hot), group_cols, order, name))
