@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingsmith.operators import cleaning, counts, directory, history, indexing, rankings, related, summaries, trends
+from ratingsmith.operators import (
+    cleaning,
+    counts,
+    directory,
+    history,
+    indexing,
+    keywords,
+    rankings,
+    related,
+    summaries,
+    trends,
+)
 from ratingsmith.sources import catalog as catalog_source
 from ratingsmith.sources import tables
 
@@ -147,3 +158,8 @@ def category_review_load(spark: SparkSession, tables_dir: str, category: str | N
     """One category's stored rows, cleaned, as the dashboard loads them before every page."""
     raw = read_category_reviews(spark, tables_dir, category)
     return cleaning.clean_reviews(raw)
+
+
+def product_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's ten words that its reviewers use more than those of the category's other products."""
+    return keywords.product_keywords(clean(spark, tables_dir))
