@@ -117,11 +117,11 @@ def recommendation_lists(models: dict[str, ALSModel], users: DataFrame | None =
     return best_products(sides["user"], sides["product"], k)
 
 
-def flatten(lists: DataFrame) -> DataFrame:
-    """One row per list element: category, user_index, rank (1-based position), product_index, score."""
+def flatten(lists: DataFrame, key: str = "user_index") -> DataFrame:
+    """One row per list element: category, key, rank (1-based position), product_index, score."""
     item = F.posexplode("recommendations").alias("pos", "item")
-    return lists.select("category", "user_index", item).select(
-        "category", "user_index", (F.col("pos") + 1).cast("int").alias("rank"),
+    return lists.select("category", key, item).select(
+        "category", key, (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("item.product_index").alias("product_index"), F.col("item.rating").alias("score"))
 
 
@@ -131,14 +131,14 @@ def one_title_per_index(lookup: DataFrame) -> DataFrame:
         F.min("product_id").alias("product_id"), F.min("title").alias("title"))
 
 
-def label_recommendations(lists: DataFrame, lookup: DataFrame) -> DataFrame:
+def label_recommendations(lists: DataFrame, lookup: DataFrame, key: str = "user_index") -> DataFrame:
     """Flattened lists labelled with product id, one title and a score rounded to two places.
 
     Elements whose index the lookup lacks are dropped and leave gaps in the ranks.
     """
-    flat = flatten(lists)
+    flat = flatten(lists, key)
     return (flat.join(one_title_per_index(lookup), ["category", "product_index"])
-            .select("category", "user_index", "rank", "product_id", "title",
+            .select("category", key, "rank", "product_id", "title",
                     round_half_even(F.col("score").cast("double"), 2).alias("score")))
 
 

@@ -19,7 +19,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsmith.operators import cleaning, indexing, rankings, recommender
+from ratingsmith.operators import cleaning, folding, indexing, rankings, recommender, scoring
 from ratingsmith.operators.numbering import number_within_groups
 from ratingsmith.plans.requests import served_requests
 from ratingsmith.schema import REVIEW_COLUMNS
@@ -246,17 +246,37 @@ def recommend_from_saved_models(spark: SparkSession, tables_dir: str, trained_un
         "request_id", "rank", "product_id", "title", "score", "source")
 
 
+def _held_out_split(clean: DataFrame) -> DataFrame:
+    """Clean ratings with `held_out`: every fifth pair of user and product, in the order of their
+    ids, is held out with all its ratings."""
+    clean = clean.select("category", "user_id", "product_id", "rating")
+    pairs = number_within_groups(clean.select("category", "user_id", "product_id").distinct(), ["category"],
+                                 [F.col("user_id").asc(), F.col("product_id").asc()])
+    return materialize(clean.join(pairs, ["category", "user_id", "product_id"])
+                       .withColumn("held_out", F.col("position") % 5 == 0))
+
+
+def _held_out_guesses(split: DataFrame, models: dict[str, ALSModel], indexes: DataFrame) -> DataFrame:
+    """(category, rating, guess) for the held-out ratings whose user and product the models know."""
+    factors = recommender.factors(models).join(indexes, ["category", "side", "index"])
+    users, products = [factors.where(F.col("side") == F.lit(side)).select(
+        "category", F.col("id").alias(f"{side}_id"), F.col("features").alias(side)) for side in ("user", "product")]
+    product = F.zip_with("user", "product", lambda a, b: a.cast("double") * b)
+    return (split.where("held_out").join(users, ["category", "user_id"]).join(products, ["category", "product_id"])
+            .select("category", "rating", F.aggregate(product, F.lit(0.0), lambda total, x: total + x).alias("guess")))
+
+
+def _root_mean_square(guess: str):
+    return F.sqrt(F.avg(F.pow(F.col("rating") - F.col(guess), 2)))
+
+
 def recommendation_holdout_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category's error on ratings its model has not seen, next to guessing the mean rating.
 
-    Every fifth pair of user and product, in the order of their ids, is held out with all its
-    ratings. Pairs whose user or product has no other ratings cannot be scored.
+    Every fifth pair of user and product is held out. Pairs whose user or product has no other
+    ratings cannot be scored.
     """
-    clean = _clean(spark, tables_dir).select("category", "user_id", "product_id", "rating")
-    pairs = number_within_groups(clean.select("category", "user_id", "product_id").distinct(), ["category"],
-                                 [F.col("user_id").asc(), F.col("product_id").asc()])
-    split = materialize(clean.join(pairs, ["category", "user_id", "product_id"])
-                        .withColumn("held_out", F.col("position") % 5 == 0))
+    split = _held_out_split(_clean(spark, tables_dir))
     training = split.where("NOT held_out")
     indexes = materialize(indexing.rating_indexes(training))
     models = recommender.train_models(indexing.index_ratings(training, indexes))
@@ -265,22 +285,87 @@ def recommendation_holdout_error(spark: SparkSession, tables_dir: str) -> DataFr
         F.avg(F.when(~F.col("held_out"), F.col("rating").cast("double"))).alias("mean"))
     scored = spark.createDataFrame([], "category string, scored_rows long, rmse double, baseline_rmse double")
     if models:
-        factors = recommender.factors(models).join(indexes, ["category", "side", "index"])
-        users, products = [factors.where(F.col("side") == F.lit(side)).select(
-            "category", F.col("id").alias(f"{side}_id"), F.col("features").alias(side)) for side in ("user", "product")]
-        product = F.zip_with("user", "product", lambda a, b: a.cast("double") * b)
-        rated = (split.where("held_out").join(users, ["category", "user_id"]).join(products, ["category", "product_id"])
-                 .join(F.broadcast(sizes.select("category", "mean")), "category")
-                 .withColumn("guess", F.aggregate(product, F.lit(0.0), lambda total, x: total + x)))
-        scored = rated.groupBy("category").agg(
-            F.count(F.lit(1)).alias("scored_rows"),
-            *[F.sqrt(F.avg(F.pow(F.col("rating") - F.col(guess), 2))).alias(name)
-              for guess, name in [("guess", "rmse"), ("mean", "baseline_rmse")]])
+        guesses = _held_out_guesses(split, models, indexes).join(F.broadcast(sizes.select("category", "mean")), "category")
+        scored = guesses.groupBy("category").agg(
+            F.count(F.lit(1)).alias("scored_rows"), _root_mean_square("guess").alias("rmse"),
+            _root_mean_square("mean").alias("baseline_rmse"))
     return sizes.join(scored, "category", "left").select(
         "category", "train_rows", "held_out_rows", F.coalesce("scored_rows", F.lit(0)).cast("bigint").alias("scored_rows"),
         "rmse", "baseline_rmse")
 
 
+def tune_recommender(spark: SparkSession, tables_dir: str, ranks: tuple[int, ...] = (10, 20),
+                     regularizations: tuple[float, ...] = (0.1, 0.2, 0.4), store: str | None = None) -> DataFrame:
+    """Tries settings on held-out ratings, then trains and saves each category's model with its best.
+
+    Returns every category's error with each pair of rank and regularization, and which one was
+    chosen: the lowest error, then the lower rank, then the larger regularization. The standard
+    settings are always tried, and stay where nothing can be scored.
+    """
+    usual = (recommender.ALS_PARAMS["rank"], recommender.ALS_PARAMS["regParam"])
+    settings = sorted({usual, *[(rank, reg) for rank in ranks for reg in regularizations]})
+    clean = _clean(spark, tables_dir)
+    split = _held_out_split(clean)
+    training = split.where("NOT held_out")
+    indexes = materialize(indexing.rating_indexes(training))
+    indexed = materialize(indexing.index_ratings(training, indexes))
+    prints = fingerprints(clean)
+    errors = {}
+    for rank, reg in settings:
+        models = recommender.train_models(indexed, rank=rank, regParam=reg)
+        if models:
+            for row in _held_out_guesses(split, models, indexes).groupBy("category").agg(
+                    F.count(F.lit(1)).alias("rows"), _root_mean_square("guess").alias("rmse")).collect():
+                errors[row["category"], rank, reg] = (row["rows"], row["rmse"])
+
+    best = {}
+    for name in prints:
+        tried = [(errors[name, rank, reg][1], rank, -reg) for rank, reg in settings if (name, rank, reg) in errors]
+        best[name] = (min(tried)[1], -min(tried)[2]) if tried else usual
+    if prints:
+        whole = materialize(indexing.rating_indexes(clean))
+        ratings = materialize(indexing.index_ratings(clean, whole))
+        final = {}
+        for rank, reg in sorted(set(best.values())):
+            sizes = {name: prints[name][0] for name in prints if best[name] == (rank, reg)}
+            final |= recommender.train_models(ratings, sizes, rank=rank, regParam=reg)
+        save_recommender(Recommender(clean, whole, final, prints), store or fresh_path(spark, "recommenders"))
+    rows = [(name, rank, reg, *errors.get((name, rank, reg), (0, None)), best[name] == (rank, reg))
+            for name in sorted(prints) for rank, reg in settings]
+    return spark.createDataFrame(rows, "category string, model_rank int, regularization double, scored_rows long, "
+                                       "rmse double, chosen boolean")
+
+
+def recommend_new_reviewers(spark: SparkSession, tables_dir: str, trained_until: int = 1_262_304_000,
+                            store: str | None = None) -> DataFrame:
+    """Personal top 10 for reviewers who came after the models were trained, without training again.
+
+    Models are trained on reviews older than `trained_until` (Unix seconds) and saved, unless `store`
+    holds some already. Each later reviewer's factors are fitted to their own ratings of products that
+    the saved model knows; reviewers without any get no list.
+    """
+    root = store or fresh_path(spark, "recommenders")
+    clean = _clean(spark, tables_dir)
+    if not saved_fingerprints(spark, root):
+        older = clean.where(F.col("review_time") < F.lit(trained_until))
+        save_recommender(build_recommender(older), root)
+    saved = load_recommender(spark, root)
+    if saved is None:
+        return spark.createDataFrame([], LABELLED_SCHEMA)
+    products = recommender.factors(saved.models).where("side = 'product'").select(
+        "category", F.col("index").alias("product_index"), "features")
+    known = products.join(indexing.side_index(saved.indexes, "product", "product_id", "product_index"),
+                          ["category", "product_index"])
+    ratings = (clean.select("category", "user_id", "product_id", "rating")
+               .join(saved.user_index(), ["category", "user_id"], "left_anti")
+               .join(known, ["category", "product_id"]).select("category", "user_id", "rating", "features"))
+    largest = max(model.rank for model in saved.models.values())
+    users = materialize(folding.fit_users(ratings, largest, recommender.ALS_PARAMS["regParam"]))
+    lists = scoring.best_products(users, products, key="user_id")
+    return recommender.label_recommendations(lists, saved.product_lookup(), "user_id").select(
+        "category", "user_id", "rank", "product_id", "title", "score")
+
+
 def _encode(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", lambda m: f"~{ord(m.group()):04x}", name)
 
