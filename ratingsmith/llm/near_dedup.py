@@ -4,10 +4,11 @@
    band of minima, and a signature of the minima's lowest bits.
 2. Documents with equal sets are one class from here on, represented by the smallest id.
 3. Classes that share a band key are candidates. Connected candidates form neighbourhoods.
-4. Within a neighbourhood, similarity is estimated from the bits that two signatures share, less
-   what chance would give, and every link that the estimate leaves possible is confirmed on the
-   full sets. Large neighbourhoods are compared block against block in different tasks.
-5. Connected links give the groups; the smallest id of each group stays.
+4. Similarity is estimated from the bits that two signatures share, less what chance would give.
+   Small neighbourhoods are compared whole, larger ones band key by band key. What the estimates
+   leave connected is a close neighbourhood; only its texts are fetched.
+5. Within close neighbourhoods, links are confirmed on the full sets.
+6. Connected links give the groups; the smallest id of each group stays.
 
 Words are runs of anything but ASCII white space, with A-Z folded. A text with fewer words than
 a shingle is one shingle; texts without words, and nulls, are linked with nothing. A row repeated
@@ -17,7 +18,7 @@ with the same id is in one group with itself. Rows without an id get groups but
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingsmith.llm.components import components
-from ratingsmith.llm.groups import add_group_facts, frequent_keys
+from ratingsmith.llm.groups import add_group_facts, frequent_keys, with_likely_keys
 from ratingsmith.llm.tables import documents, keep
 from ratingsmith.llm.words import NOT_SPACE, find_words, mix, runs, slices
 
@@ -40,8 +41,8 @@ MINIMA = BANDS * MINIMA_PER_BAND
 BITS = 2
 #: Estimates this far below a similarity of 80 hundredths or more are 5 standard errors away from it.
 MARGIN = 0.15
-#: Classes compared by one task at once.
-BLOCK = 1_000
+#: Texts, and signatures, compared by one task at once.
+TEXTS, SIGNATURES = 1_000, 5_000
 
 _numbers = np.random.default_rng(85)
 FACTORS = _numbers.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
@@ -115,67 +116,146 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         of_batches, f"doc_id {kind}, n_shingles long, set_digest binary, bands array<long>, signature binary")
 
 
-def candidate_links(classes: DataFrame) -> DataFrame:
-    """(a, b): each class and the smallest class that shares one of its band keys."""
+def shared_bands(classes: DataFrame) -> DataFrame:
+    """(band, leader): each band key that several classes have, with the smallest of them."""
+    return (classes.select("doc_id", F.explode("bands").alias("band")).groupBy("band")
+            .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other"))
+            .filter("leader < other").select("band", "leader"))
+
+
+def band_members(classes: DataFrame, bands: DataFrame) -> DataFrame:
+    """(unit, leader, doc_id): the classes that have each of `bands`, which is the unit."""
     keys = classes.select("doc_id", F.explode("bands").alias("band"))
-    shared = keep(keys.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("other"))
-                  .filter("b < other").select("band", "b"), "shared-bands")
-    return keys.join(shared, "band").filter("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
+    return keys.join(bands, "band").select(F.col("band").alias("unit"), "leader", "doc_id")
+
+
+def whole_members(neighbourhoods: DataFrame) -> DataFrame:
+    """(unit, leader, doc_id) with each neighbourhood as one unit, named and led by its smallest class."""
+    return neighbourhoods.select(F.col("component").alias("unit"), F.col("component").alias("leader"),
+                                 F.col("node").alias("doc_id"))
 
 
-def confirm_links(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray,
-                  similarity: int = SIMILARITY) -> Iterator[tuple[int, int]]:
-    """Links that connect all documents which are connected by any links, each one confirmed.
+def spanning_links(ids: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that connect all documents which are connected by any links.
 
     Documents are taken from a queue, compared with all that no link has reached yet, and those
     that are linked join the queue. So no link between two groups goes unseen, and a group of
-    near copies takes few comparisons.
+    near copies takes few comparisons. `linked` says which of some places are linked with one.
     """
     left = np.arange(len(ids))
     while len(left) > 1:
         queue, left = [int(left[0])], left[1:]
         while queue and len(left):
             at = queue.pop()
-            possible = left[estimate(signatures[at], signatures[left]) >= similarity / 100 - MARGIN]
-            reached = []
-            for other in possible:
-                common = len(np.intersect1d(sets[at], sets[other], assume_unique=True))
-                if 100 * common >= similarity * (len(sets[at]) + len(sets[other]) - common):
-                    reached.append(int(other))
-                    yield int(ids[at]), int(ids[other])
-            queue += reached
+            reached = linked(at, left)
+            yield from ((int(ids[at]), int(ids[other])) for other in reached)
+            queue += reached.tolist()
             left = np.setdiff1d(left, reached, assume_unique=True)
 
 
+def in_parts(members: DataFrame, size: int) -> DataFrame:
+    """(doc_id, part, task): where each of `members` is compared, with about `size` rows a task.
+
+    A unit of up to `size` members is one part. Of a larger one, those marked `everywhere` go to
+    all of its parts, the others to one.
+    """
+    units = members.groupBy("unit").agg(F.ceil(F.count(F.lit(1)) / size).alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    chosen = F.when(F.col("everywhere"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(own))
+    tasks = max(1, members.count() // size)
+    return (members.join(units, "unit").select("unit", "doc_id", F.explode(chosen).alias("own"))
+            .select("doc_id", F.xxhash64("unit", "own").alias("part"))
+            .withColumn("task", F.pmod(F.xxhash64("part"), F.lit(tasks))))
+
+
+def connect(members: DataFrame, size: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that connect all members of a unit which are connected by any links in it.
+
+    First each part of a unit is compared with itself and the unit's leader. That connects a group of
+    near copies, however large. Members not connected with their leader then meet the whole unit.
+    """
+    members = keep(members, "members")
+    led = members.withColumn("everywhere", F.col("doc_id") == F.col("leader"))
+    found = keep(compare(in_parts(led, size)), "links")
+    large = members.groupBy("unit").count().filter(F.col("count") > size).select("unit")
+    if large.isEmpty():
+        return found
+    group = components(found)
+    of_member = group.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    of_leader = group.select(F.col("node").alias("leader"), F.col("component").alias("led_by"))
+    reached = F.coalesce("group", "doc_id") == F.coalesce("led_by", "leader")
+    open_members = keep(members.join(large, "unit", "left_semi").join(of_member, "doc_id", "left")
+                        .join(of_leader, "leader", "left").select("unit", "doc_id", (~reached).alias("everywhere")), "open")
+    open_units = open_members.filter("everywhere").select("unit").distinct()
+    return found.union(keep(compare(in_parts(open_members.join(open_units, "unit", "left_semi"), size)), "links"))
+
+
+def close_neighbourhoods(classes: DataFrame, similarity: int) -> DataFrame:
+    """(node, component) of classes connected by links that their signatures leave possible."""
+    bands = keep(shared_bands(classes), "shared-bands")
+    candidates = band_members(classes, bands).filter("doc_id > leader")
+    near = components(candidates.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct())
+    large = near.groupBy("component").count().filter(F.col("count") > SIGNATURES).select("component")
+    members = whole_members(near.join(large, "component", "left_anti"))
+    if not large.isEmpty():
+        inside = near.join(large, "component", "left_semi").select(F.col("node").alias("doc_id"))
+        members = members.union(band_members(classes.join(inside, "doc_id", "left_semi"), bands))
+    least = similarity / 100 - MARGIN
+
+    def possible_links(rows: pa.Table) -> pa.Table:
+        signatures, ids, parts = signature_words(rows), rows["doc_id"].to_numpy(), rows["part"].to_numpy()
+        found = []
+        for part in pd.Series(parts).groupby(parts).indices.values():
+            own = signatures[part]
+            found += spanning_links(ids[part], lambda at, left, own=own: left[estimate(own[at], own[left]) >= least])
+        return link_table(found)
+
+    def compare(placed: DataFrame) -> DataFrame:
+        rows = classes.select("doc_id", "signature").join(placed, "doc_id")
+        return rows.groupBy("task").applyInArrow(possible_links, "a long, b long")
+
+    return components(connect(members, SIGNATURES, compare))
+
+
+def signature_words(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64).reshape(len(rows), -1)
+
+
+def link_table(found: list[tuple[int, int]]) -> pa.Table:
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
 def links(docs: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """Confirmed links (a, b) between classes, enough to connect every group."""
-    near = components(candidate_links(classes))
-    sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    tasks = max(1, total // BLOCK)
-    blocks = F.ceil(F.col("size") / BLOCK)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    pairs = F.when(blocks > 1, F.transform(
-        F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda x: x != own),
-        lambda x: F.xxhash64("component", F.least(x, own), F.greatest(x, own)))
-    ).otherwise(F.array(F.pmod(F.xxhash64("component"), F.lit(tasks))))
-    placed = (near.join(sizes, "component")
-              .select(F.col("node").alias("doc_id"), "component", pairs.alias("tasks")))
-    texts = (docs.select("doc_id", "text").join(placed, "doc_id")
-             .join(classes.select("doc_id", "signature"), "doc_id")
-             .select("doc_id", "component", "text", "signature", F.explode("tasks").alias("task")))
-
-    def confirm(rows: pa.Table) -> pa.Table:
+    close = close_neighbourhoods(classes, similarity)
+    texts = keep(with_likely_keys(docs.select("doc_id", "text"), close.select(F.col("node").alias("doc_id")), "doc_id")
+                 .join(close.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+                 .join(classes.select("doc_id", "signature"), "doc_id"), "close-texts")
+
+    def confirmed_links(rows: pa.Table) -> pa.Table:
         sets = [shingles for _, part in slices(rows["text"]) for shingles in shingle_sets(part)]
-        signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64).reshape(len(rows), -1)
-        ids = rows["doc_id"].to_numpy()
+        signatures, ids, parts = signature_words(rows), rows["doc_id"].to_numpy(), rows["part"].to_numpy()
+
+        def linked(at: int, left: np.ndarray) -> np.ndarray:
+            possible = left[estimate(signatures[part[at]], signatures[part[left]]) >= similarity / 100 - MARGIN]
+            return np.array([other for other in possible if similar(sets[part[at]], sets[part[other]], similarity)], np.int64)
+
         found = []
-        for members in pd.Series(rows["component"].to_numpy()).groupby(rows["component"].to_numpy()).indices.values():
-            found += confirm_links(ids[members], [sets[i] for i in members], signatures[members], similarity)
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+        for part in pd.Series(parts).groupby(parts).indices.values():
+            found += spanning_links(ids[part], linked)
+        return link_table(found)
+
+    def compare(placed: DataFrame) -> DataFrame:
+        return texts.join(placed, "doc_id").groupBy("task").applyInArrow(confirmed_links, "a long, b long")
+
+    return connect(whole_members(close), TEXTS, compare)
+
 
-    return texts.groupBy("task").applyInArrow(confirm, "a long, b long")
+def similar(one: np.ndarray, other: np.ndarray, similarity: int) -> bool:
+    """Whether two sets have at least `similarity` hundredths of their union in common."""
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * common >= similarity * (len(one) + len(other) - common)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -186,8 +266,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     facts = {"class_id": F.min("doc_id")}
     members = keep(add_group_facts(full, "set_digest", facts, frequent_keys(full, "set_digest", facts)), "classes")
     chosen = members.filter("doc_id = class_id").select("doc_id").distinct()
-    classes = prints.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    groups = components(keep(links(docs, keep(classes, "class-fingerprints"), similarity), "links"))
+    classes = prints.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id", "set_digest"])
+    groups = components(links(docs, keep(classes, "class-fingerprints"), similarity))
     grouped = members.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
     alone = sets.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
