@@ -9,7 +9,8 @@ A store is a Parquet folder of segments in the order of `doc_id`. Each segment h
 
 Parquet's own compression removes the unused bytes of the ids, and Spark commits the files, so a
 store written through lost executors is whole. Null texts are stored as empty documents, which
-have the end id alone. Documents without an id come first; repeated ids stay apart.
+have the end id alone. Documents without an id come first; repeated ids stay apart. A store of no
+documents reads as no rows.
 """
 
 from __future__ import annotations
@@ -88,6 +89,32 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         split, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def find_tokens(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """doc_id, n_tokens and ids of the stored documents whose `doc_id` is in `wanted`.
+
+    Only segments with such documents are opened, and only the ends of these documents and of those
+    before them are decoded. Ids that the store lacks, and nulls, give no row; a document
+    stored several times gives as many.
+    """
+    stored = spark.read.schema(SCHEMA).parquet(path)
+    places = (stored.select("part", "start", F.posexplode("doc_ids").alias("place", "doc_id"))
+              .join(wanted.select("doc_id"), "doc_id", "left_semi")
+              .groupBy("part", "start").agg(F.collect_list("place").alias("places")))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends = EliasFano(len(row["doc_ids"]), row["low_bits"], row["low"], row["high"], row["samples"])
+                cuts = [(ends.select(place - 1) if place else 0, ends.select(place)) for place in row["places"]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["doc_ids"][place] for place in row["places"]], pa.int64()),
+                     pa.array([end - first for first, end in cuts], pa.int64()),
+                     pa.array([row["ids"][first * tokens.ID_BYTES : end * tokens.ID_BYTES] for first, end in cuts],
+                              pa.binary())], ["doc_id", "n_tokens", "ids"])
+
+    return stored.join(places, ["part", "start"]).mapInArrow(cut_out, "doc_id long, n_tokens long, ids binary")
+
+
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes every document's token ids to a store and reads back where and what they are."""
     path = fresh_path(spark, "token-store")

@@ -48,6 +48,20 @@ def test_token_store_round_trip(spark, odd_docs, no_docs):
     assert token_store.read_tokens(spark, empty).count() == 0
 
 
+def test_single_documents_are_found(spark, odd_docs, no_docs, monkeypatch):
+    monkeypatch.setattr(token_store, "SEGMENT_BYTES", 1_000)
+    path = fresh_path(spark, "token-store")
+    token_store.write_tokens(odd_docs, path)
+    texts = {row.doc_id: row.text for row in odd_docs.collect()}
+    wanted = spark.createDataFrame([(0,), (3,), (6,), (8,), (8,), (999,), (None,)], "doc_id long")
+    found = token_store.find_tokens(spark, path, wanted).collect()
+    assert sorted(row.doc_id for row in found) == [0, 3, 6, 6, 8]  # 6 is stored twice
+    for row in found:
+        want = library_ids(texts[row.doc_id])
+        assert row.n_tokens == len(want) and bytes(row.ids) == struct.pack(f"<{len(want)}I", *want)
+    assert token_store.find_tokens(spark, path, no_docs).count() == 0
+
+
 @given(st.lists(st.integers(1, 1024), min_size=1, max_size=200))
 def test_best_fit_is_valid_and_never_below_the_bound(lengths):
     lengths = np.array(lengths)
