@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingsmith.llm.components import components
@@ -153,41 +153,44 @@ def spanning_links(ids: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarr
             left = np.setdiff1d(left, reached, assume_unique=True)
 
 
-def in_parts(members: DataFrame, size: int) -> DataFrame:
-    """(doc_id, part, task): where each of `members` is compared, with about `size` rows a task.
+def with_facts(rows: DataFrame, key: str, **facts: Column) -> DataFrame:
+    """`rows` with facts about each one's group, whose frequent keys no task receives whole."""
+    return add_group_facts(rows, key, facts, frequent_keys(rows, key, facts))
 
-    A unit of up to `size` members is one part. Of a larger one, those marked `everywhere` go to
-    all of its parts, the others to one.
+
+def in_parts(members: DataFrame, at_once: int) -> DataFrame:
+    """(doc_id, part, task): where each of `members` is compared, with about `at_once` rows a task.
+
+    A unit whose `size` is up to `at_once` is one part. Of a larger one, members marked `everywhere`
+    go to all of its parts, the others to one.
     """
-    units = members.groupBy("unit").agg(F.ceil(F.count(F.lit(1)) / size).alias("parts"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    chosen = F.when(F.col("everywhere"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(own))
-    tasks = max(1, members.count() // size)
-    return (members.join(units, "unit").select("unit", "doc_id", F.explode(chosen).alias("own"))
+    parts = F.ceil(F.col("size") / at_once)
+    own = F.pmod(F.xxhash64("doc_id"), parts)
+    chosen = F.when(F.col("everywhere"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own))
+    tasks = max(1, members.count() // at_once)
+    return (members.select("unit", "doc_id", F.explode(chosen).alias("own"))
             .select("doc_id", F.xxhash64("unit", "own").alias("part"))
             .withColumn("task", F.pmod(F.xxhash64("part"), F.lit(tasks))))
 
 
-def connect(members: DataFrame, size: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connect(members: DataFrame, at_once: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Links (a, b) that connect all members of a unit which are connected by any links in it.
 
     First each part of a unit is compared with itself and the unit's leader. That connects a group of
     near copies, however large. Members not connected with their leader then meet the whole unit.
     """
-    members = keep(members, "members")
+    members = keep(with_facts(keep(members, "members"), "unit", size=F.count(F.lit(1))), "sized-members")
     led = members.withColumn("everywhere", F.col("doc_id") == F.col("leader"))
-    found = keep(compare(in_parts(led, size)), "links")
-    large = members.groupBy("unit").count().filter(F.col("count") > size).select("unit")
+    found = keep(compare(in_parts(led, at_once)), "links")
+    large = members.filter(F.col("size") > at_once)
     if large.isEmpty():
         return found
-    group = components(found)
-    of_member = group.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    of_leader = group.select(F.col("node").alias("leader"), F.col("component").alias("led_by"))
-    reached = F.coalesce("group", "doc_id") == F.coalesce("led_by", "leader")
-    open_members = keep(members.join(large, "unit", "left_semi").join(of_member, "doc_id", "left")
-                        .join(of_leader, "leader", "left").select("unit", "doc_id", (~reached).alias("everywhere")), "open")
-    open_units = open_members.filter("everywhere").select("unit").distinct()
-    return found.union(keep(compare(in_parts(open_members.join(open_units, "unit", "left_semi"), size)), "links"))
+    groups = components(found).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    grouped = keep(large.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id")), "grouped-members")
+    of_leader = F.max(F.when(F.col("doc_id") == F.col("leader"), F.col("group")))
+    apart = keep(with_facts(grouped, "unit", led_by=of_leader, least=F.min("group"), most=F.max("group"))
+                 .filter("least < most").withColumn("everywhere", F.col("group") != F.col("led_by")), "members-apart")
+    return found.union(keep(compare(in_parts(apart, at_once)), "links"))
 
 
 def close_neighbourhoods(classes: DataFrame, similarity: int) -> DataFrame:
@@ -195,10 +198,10 @@ def close_neighbourhoods(classes: DataFrame, similarity: int) -> DataFrame:
     bands = keep(shared_bands(classes), "shared-bands")
     candidates = band_members(classes, bands).filter("doc_id > leader")
     near = components(candidates.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct())
-    large = near.groupBy("component").count().filter(F.col("count") > SIGNATURES).select("component")
-    members = whole_members(near.join(large, "component", "left_anti"))
-    if not large.isEmpty():
-        inside = near.join(large, "component", "left_semi").select(F.col("node").alias("doc_id"))
+    near = keep(with_facts(near, "component", size=F.count(F.lit(1))), "neighbourhoods")
+    members = whole_members(near.filter(F.col("size") <= SIGNATURES))
+    inside = near.filter(F.col("size") > SIGNATURES).select(F.col("node").alias("doc_id"))
+    if not inside.isEmpty():
         members = members.union(band_members(classes.join(inside, "doc_id", "left_semi"), bands))
     least = similarity / 100 - MARGIN
 
