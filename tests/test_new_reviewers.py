@@ -80,4 +80,5 @@ def test_each_category_gets_its_best_settings(spark, sf0001):
     usual = {r["category"]: r["rmse"] for r in models.recommendation_holdout_error(spark, sf0001).collect()}
     tried = {r["category"]: r["rmse"] for r in rows if r["model_rank"] == recommender.ALS_PARAMS["rank"]}
     # Fits differ in their last digits, as Spark may add up the same ratings in another order.
-    assert tried == pytest.approx(usual, rel=1e-3)
+    scored = {name: error for name, error in usual.items() if error is not None}
+    assert tried == {name: None for name in usual} | {name: pytest.approx(error, rel=1e-3) for name, error in scored.items()}
