@@ -3,8 +3,9 @@
 Two products are as close as the number of reviewers they share. Each reviewer's products are
 paired, each pair once, and equal pairs are added up within a task before they are shuffled. A
 reviewer of very many products has them cut into chunks, and each pair of chunks is a row of its own,
-so that many tasks share the work on one person. Placeholder ids that stand for many people are
-left out, since their products have nothing in common.
+so that many tasks share the work on one person. Pairs are made and ranked in as many tasks as their
+number asks for. Placeholder ids that stand for many people are left out, since their products have
+nothing in common.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingsmith.operators.rankings import top_k
-from ratingsmith.session import materialize
+from ratingsmith.session import deal_out, materialize
 
 PLACEHOLDER_USERS = ("unknown",)
 #: Products of one reviewer in a chunk; a row of two chunks gives at most its square in pairs.
@@ -34,13 +35,18 @@ def product_chunks(reviewed: DataFrame, size: int) -> DataFrame:
             .agg(F.sort_array(F.collect_list("product_id")).alias("products")))
 
 
-def shared_reviewers(reviewed: DataFrame, chunk_products: int = CHUNK_PRODUCTS) -> DataFrame:
+def count_pairs(chunks: DataFrame) -> int:
+    """About how many pairs `chunks` give, each reviewer's counted apart."""
+    size = F.size("products").cast("double")
+    return int(chunks.agg(F.sum(size * size * F.col("chunks") / 2)).first()[0] or 0)
+
+
+def shared_reviewers(chunks: DataFrame, pairs: int) -> DataFrame:
     """(category, a, b, shared_reviewers) for each two products a < b that share any.
 
-    `reviewed` has distinct (category, user_id, product_id).
+    `chunks` are those of `product_chunks`, and give about `pairs` pairs.
     """
-    chunks = materialize(product_chunks(reviewed, chunk_products))
-    within = chunks.where(F.size("products") > 1).select(
+    within = deal_out(chunks.where(F.size("products") > 1), pairs, "category", "user_id", "chunk").select(
         "category", F.explode("products").alias("a"), "products").select(
         "category", "a", F.explode(F.filter("products", lambda b: b > F.col("a"))).alias("b"))
     several = chunks.where("chunks > 1")
@@ -49,7 +55,8 @@ def shared_reviewers(reviewed: DataFrame, chunk_products: int = CHUNK_PRODUCTS)
     first = several.select("category", "user_id", "chunk", F.col("products").alias("firsts"), each.alias("other"))
     second = several.select("category", "user_id", F.col("chunk").alias("other"), F.col("products").alias("seconds"),
                             each.alias("chunk")).where("chunk < other")
-    across = (first.join(second, ["category", "user_id", "chunk", "other"])
+    met = ["category", "user_id", "chunk", "other"]
+    across = (deal_out(first, pairs, *met).join(deal_out(second, pairs, *met), met)
               .select("category", F.explode("firsts").alias("one"), "seconds")
               .select("category", "one", F.explode("seconds").alias("two"))
               .select("category", F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")))
@@ -66,14 +73,17 @@ def co_reviewed_products(clean: DataFrame, k: int = 10, chunk_products: int = CH
     reviewed = materialize(named.groupBy("category", "user_id", "product_id").agg(F.min("title").alias("title")))
     products = reviewed.groupBy("category", "product_id").agg(
         F.count(F.lit(1)).alias("_reviewers"), F.min("title").alias("title"))
-    pairs = shared_reviewers(reviewed.drop("title"), chunk_products)
-    both_ways = pairs.select("category", "shared_reviewers", F.explode(F.array(
+    chunks = materialize(product_chunks(reviewed.drop("title"), chunk_products))
+    pairs = count_pairs(chunks)
+    both_ways = shared_reviewers(chunks, pairs).select("category", "shared_reviewers", F.explode(F.array(
         F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id")),
         F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_product_id")))).alias("_pair")).select(
         "category", "_pair.*", "shared_reviewers")
-    others = both_ways.join(products.withColumnRenamed("product_id", "other_product_id"), ["category", "other_product_id"])
+    same = ["category", "other_product_id"]
+    others = deal_out(both_ways, 2 * pairs, *same).join(
+        deal_out(products.withColumnRenamed("product_id", "other_product_id"), 2 * pairs, *same), same)
     order = [F.desc("shared_reviewers"), F.asc("_reviewers"), F.asc("other_product_id")]
-    return top_k(others, ["category", "product_id"], order, k).select(
+    return top_k(deal_out(others, 2 * pairs, "category", "product_id"), ["category", "product_id"], order, k).select(
         "category", "product_id", "rank", "other_product_id", "title", "shared_reviewers")
 
 

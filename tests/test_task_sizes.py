@@ -7,7 +7,7 @@ from ratingsmith.plans import batch
 from tests.compare import rows_of_spark
 
 
-@pytest.mark.parametrize("job, rows", [(batch.product_keywords, 500)])
+@pytest.mark.parametrize("job, rows", [(batch.product_keywords, 500), (batch.co_reviewed_products, 20)])
 def test_more_rows_get_more_tasks(spark, sf0001, monkeypatch, job, rows):
     usual = rows_of_spark(job(spark, sf0001))
     monkeypatch.setattr(session, "ROWS_PER_TASK", rows, raising=False)
