@@ -58,7 +58,7 @@ def _write(df: DataFrame, root: str, order: list[str]) -> DataFrame:
     keys = ["file_stem", *order]
     data = (done.drop("category").repartitionByRange(shuffle_partitions(df.sparkSession), *keys)
             .sortWithinPartitions(*keys).drop(*RUNNING_NUMBERS))
-    csv_io.export_csv(data, root, mode="append", partition_by=["file_stem"])
+    csv_io.export_groups(data, root, "file_stem")
     return done.groupBy("file_stem", "category").agg(F.count(F.lit(1)).alias("rows"))
 
 

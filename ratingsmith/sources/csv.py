@@ -8,6 +8,15 @@ them to fixed types, so ids keep leading zeros and no type is inferred from valu
 
 from __future__ import annotations
 
+import csv
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +39,55 @@ def export_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.csv(path)
 
 
+def _mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """`path` as the operating system names it, or None if it lies in another kind of store."""
+    scheme = urlsplit(path).scheme or urlsplit(spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")).scheme
+    return re.sub("^file:/+", "/", path) if scheme == "file" else None
+
+
+def export_groups(df: DataFrame, path: str, by: str) -> None:
+    """Adds CSV files under `path`, in one folder for each value of `by`, whose rows stand together in `df`.
+
+    In mounted folders, Spark's writer starts several processes for each file to set its permissions. Tasks
+    write there themselves, since exports are many and short. A file gets its name once it is complete, and
+    the same name if its task is repeated.
+    """
+    root = _mounted_folder(df.sparkSession, path)
+    if root is None:
+        export_csv(df, path, mode="append", partition_by=[by])
+        return
+    names, run = [c for c in df.columns if c != by], uuid.uuid4().hex
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, part = f"part-{TaskContext.get().partitionId():05}-{run}.csv", f".{uuid.uuid4().hex}"
+        current, folder, out = None, "", None
+        for batch in batches:
+            for value, line in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if out is None or value != current:
+                    if out is not None:
+                        out.close()
+                        os.replace(f"{folder}/{part}", f"{folder}/{name}")
+                    current, folder = value, f"{root}/{by}={_folder_value(value)}"
+                    os.makedirs(folder, exist_ok=True)
+                    out = open(f"{folder}/{part}", "w", encoding="utf-8", newline="")
+                    csv.writer(out, lineterminator="\n").writerow(names)
+                out.write(f"{line}\n")
+        if out is not None:
+            out.close()
+            os.replace(f"{folder}/{part}", f"{folder}/{name}")
+        yield from ()
+
+    lines = df.select(by, F.to_csv(F.struct(*names), CSV_OPTIONS).alias("line"))
+    lines.mapInArrow(write, "written long").write.format("noop").mode("overwrite").save()
+
+
+def _folder_value(value: str | None) -> str:
+    """`value` as Spark writes it in the name of a folder."""
+    if not value:
+        return "__HIVE_DEFAULT_PARTITION__"
+    return re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda found: f"%{ord(found.group()):02X}", value)
+
+
 def export_headers(stems: DataFrame, path: str, columns: list[str]) -> None:
     """Adds a file with the header alone for each `file_stem`, for exports without rows."""
     header = stems.select("file_stem", *[F.lit(name).alias(name) for name in columns])

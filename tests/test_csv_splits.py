@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 
-from ratingsmith.sources.csv import CSV_OPTIONS, export_csv, read_csv
+from ratingsmith.sources.csv import CSV_OPTIONS, export_csv, export_groups, read_csv
 
 SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("code", "title", "text")]
                       + [T.StructField("number", T.LongType())])
@@ -48,3 +48,20 @@ def test_same_rows_as_the_reader_for_whole_files(spark, tmp_path):
     export_csv(spark.createDataFrame(odd_rows(300), SCHEMA).repartition(3), path)
     whole = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(SCHEMA).csv(path)
     assert Counter(map(tuple, read_csv(spark, path, SCHEMA).collect())) == Counter(map(tuple, whole.collect()))
+
+
+def test_groups_are_written_as_spark_writes_them(spark, tmp_path):
+    """Made-up names and rows that hold everything that folders and CSV have to escape."""
+    groups = ["plain", "a/b", "50% = 'half'?", "[x]{y}^#*:", "é\\", "tab\tend", " ", "tilde~&+,;<>|", '"q"', "unknown"]
+    schema = T.StructType([T.StructField("stem", T.StringType()), *SCHEMA])
+    rows = spark.createDataFrame([(groups[i % 10], *row) for i, row in enumerate(odd_rows(300))], schema)
+    rows = rows.repartitionByRange(4, "stem", "number").sortWithinPartitions("stem", "number")
+    export_groups(rows, str(tmp_path / "ours"), "stem")
+    export_csv(rows, str(tmp_path / "usual"), partition_by=["stem"])
+
+    def texts(root):
+        return sorted((path.parent.name, path.read_bytes()) for path in root.glob("*/*.csv"))
+
+    assert texts(tmp_path / "ours") == texts(tmp_path / "usual")
+    # Spark's writer leaves a checksum beside each file, by which its own files are told here.
+    assert not list((tmp_path / "ours").glob("*/.*"))
