@@ -31,11 +31,16 @@ ALS_PARAMS = {
 }
 # Ratings per ALS block; a category gets one block per this many ratings, up to the
 # session's shuffle partitions.
-RATINGS_PER_BLOCK = 2_000_000
+RATINGS_PER_BLOCK = 100_000
 # Categories trained at the same time; each fit is itself distributed.
 CONCURRENT_FITS = 8
 
 
+def block_count(ratings: int, most: int) -> int:
+    """Blocks of users, and of products, that a category's ratings are dealt into; each is a task of every step."""
+    return max(1, min(most, math.ceil(ratings / RATINGS_PER_BLOCK)))
+
+
 def _als(blocks: int, **params) -> ALS:
     settings = {**ALS_PARAMS, **params}
     return ALS(userCol="user_index", itemCol="product_index", ratingCol="rating",
@@ -56,9 +61,8 @@ def train_models(indexed: DataFrame, categories: dict[str, int] | None = None, *
 
     def fit(item):
         name, rows = item
-        blocks = max(1, min(parts, math.ceil(rows / RATINGS_PER_BLOCK)))
         subset = data.where(F.col("category") == F.lit(name))
-        return name, _als(blocks, **params).fit(subset)
+        return name, _als(block_count(rows, parts), **params).fit(subset)
 
     todo = sorted(categories.items(), key=lambda kv: -kv[1])
     if not todo:

@@ -100,9 +100,13 @@ def fingerprints(clean: DataFrame) -> dict[str, tuple]:
     return {r["category"]: (r["rows"], str(r["digest"])) for r in rows}
 
 
-def build_recommender(clean: DataFrame, only: set[str] | None = None, reuse: bool = True) -> Recommender:
-    """Index tables and one fitted model per category of `clean` (or of `only`)."""
-    prints = fingerprints(clean)
+def build_recommender(clean: DataFrame, only: set[str] | None = None, reuse: bool = True,
+                      prints: dict[str, tuple] | None = None) -> Recommender:
+    """Index tables and one fitted model per category of `clean` (or of `only`).
+
+    `prints` are the fingerprints of `clean`, where the caller has them.
+    """
+    prints = fingerprints(clean) if prints is None else prints
     app = clean.sparkSession.sparkContext.applicationId
     whole = (app, *sorted(prints.items()))
     if not (reuse and whole in _INDEXES):
@@ -455,7 +459,7 @@ def retrain_changed_categories(spark: SparkSession, tables_dir: str, store: str
     changed = {c for c, fp in current.items() if saved.get(c) != fp}
     if changed:
         # A model registered under the same fingerprint was trained on identical rows.
-        rec = build_recommender(clean, only=changed)
+        rec = build_recommender(clean, only=changed, prints=current)
         save_recommender(rec, root, changed)
     status = [(c, "unchanged" if c not in changed else ("retrained" if c in saved else "trained"),
                current[c][0], current[c][1]) for c in sorted(current)]

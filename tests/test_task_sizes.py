@@ -3,6 +3,7 @@
 import pytest
 
 from ratingsmith import session
+from ratingsmith.operators import recommender
 from ratingsmith.plans import batch
 from tests.compare import rows_of_spark
 
@@ -14,3 +15,9 @@ def test_more_rows_get_more_tasks(spark, sf0001, monkeypatch, job, rows):
     spread = job(spark, sf0001)
     assert spread.rdd.getNumPartitions() > session.shuffle_partitions(spark)
     assert rows_of_spark(spread) == usual
+
+
+def test_a_large_category_is_fitted_by_many_tasks():
+    assert recommender.block_count(15_000, 32) == 1
+    assert recommender.block_count(1_500_000, 32) == 15
+    assert recommender.block_count(90_000_000, 32) == 32
