@@ -12,9 +12,9 @@ what words and pairs say clearly for the toxic class is summed apart, too. A log
 three sums, fitted on documents that gave no counts, turns them into a score.
 
 Each sum of a text goes over its openings, words and pairs, so the models are one table of weights.
-All labelled texts are counted; the LOOKED_UP weights that speak most clearly in them are used where
-texts are read, and what is left out, or occurs once, says no more than its parts. Texts begin and
-end with a mark that counts as a word. Null and empty texts have no evidence. Without toxic and
+All labelled texts are counted. The most frequent weights, LOOKED_UP at most, are looked up where texts are
+read, and the others are joined to the texts that need them. A pair that occurs once says no more than its
+words. Texts begin and end with a mark that counts as a word. Null and empty texts have no evidence. Without toxic and
 ordinary documents to learn from, the score is the share of toxic labels, or 0.5. Null labels are not
 used, repeated rows count each time, an empty table gives no scores, and other columns are not read.
 """
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingsmith.llm.groups import with_likely_keys
+from ratingsmith.llm.groups import hash_bits, may_hold, with_likely_keys
 from ratingsmith.llm.scoring import drawn_rows, score_batches, split_number
 from ratingsmith.llm.tables import documents, keep
 from ratingsmith.llm.words import ALPHANUMERIC, find_words, hash_spans, slices
@@ -49,7 +49,7 @@ CLEAR = 1.0
 SUMS = ("ratio", "words", "pairs")
 #: Pairs that occur less often in labelled texts get no weight of their own.
 LEAST_TIMES = 2
-#: Weights that texts are held against, and so the size of the broadcast: 20 bytes each.
+#: Weights that are sent to every task, 20 bytes each; the others are joined.
 LOOKED_UP = 1 << 20
 TOXIC = 0.5
 HELD_OUT_PARTS, HELD_OUT = 5, 0
@@ -67,10 +67,11 @@ class Expressions(NamedTuple):
 
 
 class Weights(NamedTuple):
-    """SUMS by sorted key."""
+    """SUMS by sorted key, and the table (key, SUMS) of the weights that are too many to send to every task."""
 
     keys: np.ndarray
     sums: np.ndarray
+    others: DataFrame | None = None
 
 
 def find_expressions(texts: pa.Array) -> Expressions:
@@ -172,12 +173,11 @@ def weigh(labelled: DataFrame) -> DataFrame | None:
 
 
 def learn_weights(labelled: DataFrame) -> Weights:
-    """The LOOKED_UP weights with the most evidence in all rows: how often they occur times what they say."""
+    """All weights; those that occur most often in all rows are held in memory."""
     table = weigh(labelled)
     if table is None:
         return Weights(np.zeros(0, np.int64), np.zeros((0, len(SUMS)), np.float32))
-    says = F.col("times") * F.greatest(*(F.abs(name) for name in SUMS))
-    level = F.greatest(F.floor(8 * F.log2(says + F.lit(1e-3))), F.lit(0))  # some hundred levels at most
+    level = F.floor(8 * F.log2("times"))  # some hundred levels at most
     lowest, held = 0, 0
     for at, count in table.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         held += count
@@ -185,20 +185,63 @@ def learn_weights(labelled: DataFrame) -> Weights:
             lowest = at + 1
             break
     chosen = table.filter(level >= lowest).select("key", *SUMS).toArrow().sort_by("key")
-    return Weights(chosen["key"].to_numpy(), np.column_stack([chosen[name].to_numpy() for name in SUMS]))
+    others = table.filter(level < lowest).select("key", *SUMS) if lowest else None
+    return Weights(chosen["key"].to_numpy(), np.column_stack([chosen[name].to_numpy() for name in SUMS]), others)
 
 
-def evidence(texts: pa.Array, weights: Weights) -> np.ndarray:
-    """SUMS of each text, divided by its words; 0 without words."""
-    found = find_expressions(texts)
-    sums = np.zeros((len(SUMS), len(texts)))
-    if len(weights.keys):
-        for keys in (found.opening, found.word, found.pair):
+def add_up(found: Expressions, texts: int, weights: Weights) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """SUMS of each text by the weights in memory, then text and key of each expression that has none there."""
+    sums, text, key = np.zeros((len(SUMS), texts)), [], []
+    for keys in (found.opening, found.word, found.pair):
+        there = np.zeros(len(keys), bool)
+        if len(weights.keys):
             at = np.minimum(np.searchsorted(weights.keys, keys), len(weights.keys) - 1)
             there = weights.keys[at] == keys
             for total, weight in zip(sums, weights.sums[at[there]].T, strict=True):
-                total += np.bincount(found.text[there], weight, len(texts))
-    return sums / np.maximum(np.bincount(found.text, minlength=len(texts)), 1)
+                total += np.bincount(found.text[there], weight, texts)
+        text.append(found.text[~there]), key.append(keys[~there])
+    return sums, np.concatenate(text), np.concatenate(key)
+
+
+def evidence(texts: pa.Array, weights: Weights) -> np.ndarray:
+    """SUMS of each text by the weights in memory, divided by its words; 0 without words."""
+    found = find_expressions(texts)
+    return add_up(found, len(texts), weights)[0] / np.maximum(np.bincount(found.text, minlength=len(texts)), 1)
+
+
+def full_evidence(docs: DataFrame, weights: Weights, kept: list[str]) -> DataFrame:
+    """`kept` (a struct of those columns) and SUMS of each document by all weights, divided by its words.
+
+    Expressions that may have a weight outside memory are listed with their document and joined with
+    those weights. They are the rarer ones, so they are few in most texts.
+    """
+    bits = hash_bits(weights.others, F.col("key").bitwiseXOR(F.shiftrightunsigned("key", 27)))
+    shared = docs.sparkSession.sparkContext.broadcast((weights._replace(others=None), bits))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, bits = shared.value
+        for batch in batches:
+            for row, texts in slices(batch.column("text")):
+                found = find_expressions(texts)
+                sums, text, key = add_up(found, len(texts), held)
+                hashes = key.view(np.uint64)
+                likely = np.flatnonzero(may_hold(bits, hashes ^ (hashes >> np.uint64(27))))
+                likely = likely[np.argsort(text[likely], kind="stable")]
+                ends = np.cumsum(np.bincount(text[likely], minlength=len(texts)))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(key[likely]))
+                length = np.maximum(np.bincount(found.text, minlength=len(texts)), 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("kept").slice(row, len(texts)), *map(pa.array, sums), pa.array(length), lists], names)
+
+    names = ["kept", *SUMS, "length", "keys"]
+    rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in kept)).alias("kept"), "text")
+    schema = rows.select("kept", *(F.lit(0.0).alias(name) for name in SUMS), F.lit(0).cast("long").alias("length"),
+                         F.array(F.lit(0).cast("long")).alias("keys")).schema
+    found = keep(rows.mapInArrow(find, schema).withColumn("row", F.monotonically_increasing_id()), "toxicity-sums")
+    more = (found.select("row", F.explode("keys").alias("key")).join(weights.others, "key")
+            .groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in SUMS)))
+    return found.join(more, "row", "left").select("kept", *(
+        ((F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0))) / F.col("length")).alias(name) for name in SUMS))
 
 
 def fit_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -218,9 +261,12 @@ def train(labelled: DataFrame) -> tuple[Weights, np.ndarray]:
     labelled = keep(labelled.filter("label IS NOT NULL").select("doc_id", "text", "label"), "labelled-texts")
     part = split_number(F.col("doc_id"), HELD_OUT_PARTS)
     weights = learn_weights(labelled.filter(part != CURVE_PART))
-    shared = labelled.sparkSession.sparkContext.broadcast(weights)
-    points = score_batches(drawn_rows(labelled.filter(part == CURVE_PART), CURVE_DOCUMENTS),
-                           lambda texts: evidence(texts, shared.value), ["label"], SUMS).toArrow()
+    drawn = drawn_rows(labelled.filter(part == CURVE_PART), CURVE_DOCUMENTS)
+    if weights.others is None:
+        shared = labelled.sparkSession.sparkContext.broadcast(weights)
+        points = score_batches(drawn, lambda texts: evidence(texts, shared.value), ["label"], SUMS).toArrow()
+    else:
+        points = full_evidence(drawn, weights, ["label"]).select("kept.label", *SUMS).toArrow()
     if not len(points):
         return weights, np.array([1.0] * len(SUMS) + [0.0])
     values = np.array([points[name].to_numpy() for name in SUMS])
@@ -229,6 +275,10 @@ def train(labelled: DataFrame) -> tuple[Weights, np.ndarray]:
 
 def score_toxicity(docs: DataFrame, model: tuple[Weights, np.ndarray], keep: list[str]) -> DataFrame:
     """`keep` columns and the toxicity `score` of each document."""
+    if model[0].others is not None:
+        weights, (*slopes, offset) = model
+        total = sum((F.col(name) * float(slope) for name, slope in zip(SUMS, slopes, strict=True)), F.lit(float(offset)))
+        return full_evidence(docs, weights, keep).select("kept.*", (1 / (1 + F.exp(-total))).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> np.ndarray:

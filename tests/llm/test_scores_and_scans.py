@@ -60,12 +60,26 @@ def test_toxicity_learns_pairs_of_ordinary_words(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
     scored = toxicity.score_toxicity(docs, toxicity.train(docs), ["doc_id"])
     assert accuracy(scored) > 0.95
-    monkeypatch.setattr(toxicity, "LOOKED_UP", 100)  # the clearest weights stay
+    monkeypatch.setattr(toxicity, "LOOKED_UP", 100)  # the most frequent weights stay in memory
     few = toxicity.train(docs)
     assert 0 < len(few[0].keys) <= 100
     assert accuracy(toxicity.score_toxicity(docs, few, ["doc_id"])) > 0.95
 
 
+def test_toxicity_uses_weights_that_are_not_held_in_memory(spark, monkeypatch):
+    docs = labelled(spark, "zzzonk")
+    odd = spark.createDataFrame([(-1, None, 0), (-2, "", 0), (-2, "", 0)], docs.schema)
+    whole = toxicity.train(docs)
+    monkeypatch.setattr(toxicity, "LOOKED_UP", 20)
+    few = toxicity.train(docs)
+    assert len(few[0].keys) <= 20 < len(whole[0].keys)
+
+    def scores(model):
+        return sorted(map(tuple, toxicity.score_toxicity(docs.unionByName(odd), model, ["doc_id"]).collect()))
+
+    assert np.allclose(scores(few), scores(whole), atol=1e-4)
+
+
 def plain_log_ratio(labelled, text):
     """The log ratio of a text's likelihoods by two Kneser-Ney models, for one word, calculated pair by pair."""
     pairs = {c: Counter() for c in (0, 1)}
