@@ -129,6 +129,19 @@ def block_pairs(users: DataFrame, products: DataFrame, key: str, copies: int) ->
                      & (F.col("longest") * SLACK > F.col("low")))
 
 
+def better_products(scores: np.ndarray, to_beat: np.ndarray, products: np.ndarray,
+                    k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of `scores` above their score to beat, with product numbers and scores of each one's k best, and which count.
+
+    Most rows have none, so only the others are sorted.
+    """
+    some = np.flatnonzero(scores.max(axis=1) > to_beat)
+    if not len(some):
+        return some, np.zeros((0, 0), np.int32), np.zeros((0, 0), np.float32), np.zeros((0, 0), bool)
+    ids, best = _best(scores[some], products, k)
+    return some, ids, best, best > to_beat[some, None]
+
+
 def _score_pairs(pairs: DataFrame, k: int, key: str) -> DataFrame:
     """What each pair of blocks adds to its users' lists."""
 
@@ -137,13 +150,12 @@ def _score_pairs(pairs: DataFrame, k: int, key: str) -> DataFrame:
             for row in range(len(batch)):
                 users, mine, to_beat, products, theirs = [
                     batch.column(c)[row].values for c in (key, "features", "to_beat", "product_index", "vectors")]
-                ids, scores = _best(_matrix(mine) @ _matrix(theirs).T, products.to_numpy(), k)
-                wanted = scores > to_beat.to_numpy()[:, None]
-                some = np.flatnonzero(wanted.any(1))
+                some, ids, scores, wanted = better_products(
+                    _matrix(mine) @ _matrix(theirs).T, to_beat.to_numpy(), products.to_numpy(), k)
                 if len(some):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([batch.column("category")[row].as_py()] * len(some)), users.take(pa.array(some)),
-                         _lists(ids[some], scores[some], wanted[some])], ["category", key, "recommendations"])
+                         _lists(ids, scores, wanted)], ["category", key, "recommendations"])
 
     kind = dict(pairs.dtypes)[key].removeprefix("array<").removesuffix(">")
     return pairs.select("category", key, "features", "to_beat", "product_index", "vectors").mapInArrow(
@@ -187,8 +199,10 @@ def best_products(users: DataFrame, products: DataFrame, k: int = 10, key: str =
                         rest.select("category", "product_index", "features", "length"), key,
                         min(copies, shuffle_partitions(users.sparkSession)))
     parts = scored.select("category", key, "recommendations").unionByName(_score_pairs(pairs, k, key))
-    ranked = F.transform(F.flatten(F.collect_list("recommendations")), lambda item: F.struct(
+    lists = F.collect_list("recommendations")
+    ranked = F.transform(F.flatten(lists), lambda item: F.struct(
         (-item["rating"]).alias("below"), item["product_index"].alias("product_index")))
     best = F.transform(F.slice(F.sort_array(ranked), 1, k), lambda item: F.struct(
         item["product_index"].alias("product_index"), (-item["below"]).alias("rating")))
-    return parts.groupBy("category", key).agg(best.alias("recommendations"))
+    # Most users have their first list alone, which is in order.
+    return parts.groupBy("category", key).agg(F.when(F.size(lists) == 1, lists[0]).otherwise(best).alias("recommendations"))

@@ -52,3 +52,16 @@ def test_blocks_too_short_to_matter_are_passed_over(spark, monkeypatch):
     every = (200 / 16) * (800 / 16)
     assert 0 < len(seen) < every / 2
     assert all(r["longest"] * scoring.SLACK > r["low"] for r in seen)
+
+
+def test_only_rows_with_a_better_product_are_sorted(monkeypatch):
+    sorted_rows, best = [], scoring._best
+    monkeypatch.setattr(scoring, "_best", lambda scores, *rest: sorted_rows.append(len(scores)) or best(scores, *rest))
+    scores = np.tile(np.float32([1, 3, 2]), (500, 1))
+    to_beat = np.full(500, 3.0)
+    to_beat[[7, 20]] = 1.5, 2.5
+    rows, ids, found, wanted = scoring.better_products(scores, to_beat, np.array([10, 11, 12]), 2)
+    assert sorted_rows == [2] and rows.tolist() == [7, 20]
+    assert ids.tolist() == [[11, 12]] * 2 and found.tolist() == [[3, 2]] * 2
+    assert wanted.tolist() == [[True, True], [True, False]]
+    assert len(scoring.better_products(scores, np.full(500, 3.0), np.array([10, 11, 12]), 2)[0]) == 0
