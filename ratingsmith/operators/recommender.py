@@ -55,8 +55,16 @@ def train_models(indexed: DataFrame, categories: dict[str, int] | None = None, *
     number since the catalog is small and fixed.
     """
     data = materialize(indexed.select("category", "user_index", "product_index", "rating"))
-    if categories is None:
-        categories = {r["category"]: r["count"] for r in data.groupBy("category").count().collect()}
+    return fit_models(data, rating_counts(data) if categories is None else categories, **params)
+
+
+def rating_counts(indexed: DataFrame) -> dict[str, int]:
+    """The number of ratings of each category."""
+    return {r["category"]: r["count"] for r in indexed.groupBy("category").count().collect()}
+
+
+def fit_models(data: DataFrame, categories: dict[str, int], **params) -> dict[str, ALSModel]:
+    """What `train_models` does, for `data` that is materialized already and may serve several calls."""
     parts = shuffle_partitions(data.sparkSession)
 
     def fit(item):

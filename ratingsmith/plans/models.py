@@ -56,6 +56,9 @@ _INDEXES: _Recent = _Recent(8)
 _LISTS: _Recent = _Recent(8)
 
 
+RATING_COLUMNS = ("category", "user_index", "product_index", "rating")
+#: Settings that are tried at the same time, so that the last steps of one leave no cores idle.
+SETTINGS_AT_ONCE = 2
 LABELLED_SCHEMA = "category string, user_id string, rank int, product_id string, title string, score double"
 
 
@@ -260,13 +263,20 @@ def _held_out_split(clean: DataFrame) -> DataFrame:
                        .withColumn("held_out", F.col("position") % 5 == 0))
 
 
-def _held_out_guesses(split: DataFrame, models: dict[str, ALSModel], indexes: DataFrame) -> DataFrame:
-    """(category, rating, guess) for the held-out ratings whose user and product the models know."""
-    factors = recommender.factors(models).join(indexes, ["category", "side", "index"])
+def _indexed_held_out(split: DataFrame, indexes: DataFrame) -> DataFrame:
+    """RATING_COLUMNS of the held-out ratings whose user and product are in `indexes`."""
+    return (split.where("held_out").join(indexing.side_index(indexes, "user", "user_id", "user_index"), ["category", "user_id"])
+            .join(indexing.side_index(indexes, "product", "product_id", "product_index"), ["category", "product_id"])
+            .select(*RATING_COLUMNS))
+
+
+def _held_out_guesses(held_out: DataFrame, models: dict[str, ALSModel]) -> DataFrame:
+    """(category, rating, guess) for the indexed held-out ratings whose user and product the models know."""
+    factors = recommender.factors(models)
     users, products = [factors.where(F.col("side") == F.lit(side)).select(
-        "category", F.col("id").alias(f"{side}_id"), F.col("features").alias(side)) for side in ("user", "product")]
+        "category", F.col("index").alias(f"{side}_index"), F.col("features").alias(side)) for side in ("user", "product")]
     product = F.zip_with("user", "product", lambda a, b: a.cast("double") * b)
-    return (split.where("held_out").join(users, ["category", "user_id"]).join(products, ["category", "product_id"])
+    return (held_out.join(users, ["category", "user_index"]).join(products, ["category", "product_index"])
             .select("category", "rating", F.aggregate(product, F.lit(0.0), lambda total, x: total + x).alias("guess")))
 
 
@@ -289,7 +299,7 @@ def recommendation_holdout_error(spark: SparkSession, tables_dir: str) -> DataFr
         F.avg(F.when(~F.col("held_out"), F.col("rating").cast("double"))).alias("mean"))
     scored = spark.createDataFrame([], "category string, scored_rows long, rmse double, baseline_rmse double")
     if models:
-        guesses = _held_out_guesses(split, models, indexes).join(F.broadcast(sizes.select("category", "mean")), "category")
+        guesses = _held_out_guesses(_indexed_held_out(split, indexes), models).join(F.broadcast(sizes.select("category", "mean")), "category")
         scored = guesses.groupBy("category").agg(
             F.count(F.lit(1)).alias("scored_rows"), _root_mean_square("guess").alias("rmse"),
             _root_mean_square("mean").alias("baseline_rmse"))
@@ -312,15 +322,24 @@ def tune_recommender(spark: SparkSession, tables_dir: str, ranks: tuple[int, ...
     split = _held_out_split(clean)
     training = split.where("NOT held_out")
     indexes = materialize(indexing.rating_indexes(training))
-    indexed = materialize(indexing.index_ratings(training, indexes))
+    indexed = materialize(indexing.index_ratings(training, indexes).select(*RATING_COLUMNS))
+    counts = recommender.rating_counts(indexed)
+    held_out = materialize(_indexed_held_out(split, indexes))
     prints = fingerprints(clean)
+
+    def held_out_errors(setting: tuple[int, float]) -> dict[tuple, tuple]:
+        rank, reg = setting
+        models = recommender.fit_models(indexed, counts, rank=rank, regParam=reg)
+        if not models:
+            return {}
+        rows = _held_out_guesses(held_out, models).groupBy("category").agg(
+            F.count(F.lit(1)).alias("rows"), _root_mean_square("guess").alias("rmse")).collect()
+        return {(row["category"], rank, reg): (row["rows"], row["rmse"]) for row in rows}
+
     errors = {}
-    for rank, reg in settings:
-        models = recommender.train_models(indexed, rank=rank, regParam=reg)
-        if models:
-            for row in _held_out_guesses(split, models, indexes).groupBy("category").agg(
-                    F.count(F.lit(1)).alias("rows"), _root_mean_square("guess").alias("rmse")).collect():
-                errors[row["category"], rank, reg] = (row["rows"], row["rmse"])
+    with ThreadPoolExecutor(max_workers=SETTINGS_AT_ONCE) as pool:
+        for found in pool.map(held_out_errors, settings):
+            errors |= found
 
     best = {}
     for name in prints:
@@ -328,11 +347,11 @@ def tune_recommender(spark: SparkSession, tables_dir: str, ranks: tuple[int, ...
         best[name] = (min(tried)[1], -min(tried)[2]) if tried else usual
     if prints:
         whole = materialize(indexing.rating_indexes(clean))
-        ratings = materialize(indexing.index_ratings(clean, whole))
+        ratings = materialize(indexing.index_ratings(clean, whole).select(*RATING_COLUMNS))
         final = {}
         for rank, reg in sorted(set(best.values())):
             sizes = {name: prints[name][0] for name in prints if best[name] == (rank, reg)}
-            final |= recommender.train_models(ratings, sizes, rank=rank, regParam=reg)
+            final |= recommender.fit_models(ratings, sizes, rank=rank, regParam=reg)
         save_recommender(Recommender(clean, whole, final, prints), store or fresh_path(spark, "recommenders"))
     rows = [(name, rank, reg, *errors.get((name, rank, reg), (0, None)), best[name] == (rank, reg))
             for name in sorted(prints) for rank, reg in settings]

@@ -82,3 +82,10 @@ def test_each_category_gets_its_best_settings(spark, sf0001):
     # Fits differ in their last digits, as Spark may add up the same ratings in another order.
     scored = {name: error for name, error in usual.items() if error is not None}
     assert tried == {name: None for name in usual} | {name: pytest.approx(error, rel=1e-3) for name, error in scored.items()}
+
+
+def test_settings_share_one_copy_of_the_ratings(spark, sf0001, monkeypatch):
+    copies, copy = [], recommender.materialize
+    monkeypatch.setattr(recommender, "materialize", lambda rows: copies.append(rows) or copy(rows))
+    rows = models.tune_recommender(spark, sf0001, ranks=(4,), regularizations=(0.3,)).collect()
+    assert rows and not copies
